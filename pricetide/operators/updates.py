@@ -67,11 +67,21 @@ def update_part_types(updates: DataFrame) -> dict:
     return {f.name: f.dataType for f in parts.schema.fields}
 
 
-def merge_latest(cards: DataFrame, updates: DataFrame) -> DataFrame:
-    """The card table with each card's newest histories; cards first seen in
-    updates are inserted. Adds ``last_scraped_at`` and keeps the old PC cell
-    as ``__old_pc`` and whether the card existed as ``__known``."""
-    parts = latest_update_parts(updates)
+def card_maxima(parts: DataFrame) -> DataFrame:
+    """Per card, the maximum of each candidate column of ``latest_update_parts``.
+
+    Maxima of maxima are maxima, so this also compacts a log of earlier
+    per-batch results.
+    """
+    return parts.groupBy(*CARD_KEY).agg(
+        *[F.max(f"__u_{p}").alias(f"__u_{p}") for p in PLATFORMS],
+        F.max("__u_name").alias("__u_name"),
+        F.max("__last").alias("__last"),
+    )
+
+
+def merge_parts(cards: DataFrame, parts: DataFrame) -> DataFrame:
+    """Merge update candidates (raw, per batch or compacted) into the card table."""
     types = {f.name: f.dataType for f in parts.schema.fields}
     rest = [c for c in cards.columns if c not in CARD_KEY + ["scrape_date", "pc_prices"]]
     card_struct = F.struct("scrape_date", "pc_prices", *rest)
@@ -91,6 +101,13 @@ def merge_latest(cards: DataFrame, updates: DataFrame) -> DataFrame:
     return finish_merge(merged, cards.columns)
 
 
+def merge_latest(cards: DataFrame, updates: DataFrame) -> DataFrame:
+    """The card table with each card's newest histories; cards first seen in
+    updates are inserted. Adds ``last_scraped_at`` and keeps the old PC cell
+    as ``__old_pc`` and whether the card existed as ``__known``."""
+    return merge_parts(cards, latest_update_parts(updates))
+
+
 def finish_merge(merged: DataFrame, card_columns: list[str]) -> DataFrame:
     """Turn per-card maxima (``__card``, ``__u_<platform>``, ``__u_name``,
     ``last_scraped_at``) into card-table rows."""
