@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
 
 Each statement reads the input tables as views named after them. The files
-sit beside the code in ``pricetide/sql``.
+sit beside the job code in ``pricetide/plans/sql``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from importlib import resources
 
 def oracle_queries() -> dict[str, str]:
     out = {}
-    folder = resources.files("pricetide") / "sql"
+    folder = resources.files("pricetide") / "plans" / "sql"
     if not folder.is_dir():
         return out
     for item in folder.iterdir():

@@ -15,9 +15,9 @@ from pricetide.operators.encoding import fit_category_codes
 from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import REPORT_COLUMNS, baseline_report
 from pricetide.operators.updates import merge_parts
-from pricetide.schemas import CARD_KEY, UPDATE_COLUMN
+from pricetide.schemas import CARD_KEY, PRICE_UPDATES_SCHEMA, UPDATE_COLUMN
 from pricetide.session import work_root
-from pricetide.sources.tables import read_cards, read_price_updates
+from pricetide.sources.tables import read_cards
 from pricetide.streaming.updates import (
     UPDATE_FILE_PATTERN,
     BatchLog,
@@ -30,7 +30,7 @@ from pricetide.streaming.updates import (
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return update_source(spark, f"{tables_dir.rstrip('/')}/{UPDATE_FILE_PATTERN}", files_per_trigger=1)
+    return update_source(spark, f"{tables_dir.rstrip('/')}/{UPDATE_FILE_PATTERN}")
 
 
 def _merged(cards: DataFrame, state: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = f"{work_root(spark, tables_dir)}/streams/upsert"
     cards = read_cards(spark, tables_dir)
-    empty = read_price_updates(spark, tables_dir)
+    empty = spark.createDataFrame([], PRICE_UPDATES_SCHEMA)
     log = CardLog(spark, f"{root}/card_log")
     applied = BatchLog(spark, f"{root}/applied_files")
 
@@ -76,7 +76,7 @@ def stream_update_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     as files stream in (a file delivered twice counts with all its rows)."""
     root = f"{work_root(spark, tables_dir)}/streams/update_batches"
     log = BatchLog(spark, f"{root}/row_counts")
-    cols = list(read_price_updates(spark, tables_dir).columns)
+    cols = [f.name for f in PRICE_UPDATES_SCHEMA.fields]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")), batch_id)
@@ -113,7 +113,7 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = f"{work_root(spark, tables_dir)}/streams/points"
     cards = read_cards(spark, tables_dir)
-    empty = read_price_updates(spark, tables_dir)
+    empty = spark.createDataFrame([], PRICE_UPDATES_SCHEMA)
     log = CardLog(spark, f"{root}/card_log")
     points_log = BatchLog(spark, f"{root}/point_changes")
     keys_log = BatchLog(spark, f"{root}/changed_cards")
@@ -146,7 +146,7 @@ def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rewriting only the datasets whose cards changed in a micro-batch."""
     root = f"{work_root(spark, tables_dir)}/streams/report"
     cards = read_cards(spark, tables_dir)
-    empty = read_price_updates(spark, tables_dir)
+    empty = spark.createDataFrame([], PRICE_UPDATES_SCHEMA)
     log = CardLog(spark, f"{root}/card_log")
     path = f"{root}/report"
 
