@@ -235,6 +235,30 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "dataset string, rows bigint, max_abs_diff double, codes_equal boolean")
 
 
+def network_score(spark: SparkSession, tables_dir: str, network_path: str | None = None) -> DataFrame:
+    """Apply a saved network to every card's scoring row, one forecast per row.
+
+    Without ``network_path`` each dataset's second model is exported as a
+    linear network, saved, reloaded and applied, so the forecasts reproduce
+    the second model's predictions through the batch-inference path.
+    """
+    from pricetide.ml.network import linear_network_from_pipeline, load_network, network_forecast, save_network
+    from pricetide.schemas import MODEL_FEATURES
+
+    run = ModelRun(spark, tables_dir)
+    rows = _scoring_rows(run)
+    parts = []
+    for d in run.datasets:
+        path = network_path
+        if path is None:
+            run.ensure_second()
+            path = f"{run.root}/networks/{d}"
+            save_network(spark, linear_network_from_pipeline(trees.load_model(run.second_path(d))), path)
+        layers = load_network(spark, path)
+        parts.append(rows.where(F.col("dataset") == d).withColumn("forecast", network_forecast(layers, MODEL_FEATURES)))
+    return reduce(DataFrame.unionByName, parts).select("dataset", "player_id", "pos", "forecast")
+
+
 def prediction_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out forecasts and actual moves ranked by forecast, per dataset."""
     run = ModelRun(spark, tables_dir)
