@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.schemas import CATEGORY_COLUMNS
-from pricetide.session import broadcast_if_small
+from pricetide.session import broadcast_if_small, checkpointed
 
 CODES_SCHEMA = "dataset string, column_name string, category string, code int"
 
@@ -37,9 +37,11 @@ def encode_categories(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS,
     """Replace each category column by its code as a double.
 
     With ``keep_text`` the category text read for encoding is kept as
-    ``<column>_text`` so reports need no decoding join.
+    ``<column>_text`` so reports need no decoding join. The codes are
+    materialised once first: they are a small table, and a fixed copy keeps
+    every row of one run encoded by the same codes.
     """
-    side = broadcast_if_small(codes)
+    side = broadcast_if_small(checkpointed(codes))
     for c in columns:
         lookup = side.where(F.col("column_name") == c).select(
             F.col("dataset").alias("__cd"), F.col("category").alias("__cat"), F.col("code").alias("__code")
@@ -54,7 +56,7 @@ def encode_categories(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS,
 
 def decode_categories(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """Replace each coded column by its category text."""
-    side = broadcast_if_small(codes)
+    side = broadcast_if_small(checkpointed(codes))
     for c in columns:
         lookup = side.where(F.col("column_name") == c).select(
             F.col("dataset").alias("__cd"), F.col("category").alias("__cat"), F.col("code").alias("__code")

@@ -40,6 +40,8 @@ def normalised(df: pd.DataFrame) -> pd.DataFrame:
     """Order-independent, rounding-tolerant form of a result for comparison."""
     df = df.copy()
     for c in df.columns:
+        if isinstance(df[c].dtype, pd.DatetimeTZDtype):
+            df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if df[c].dtype.kind == "f":
             df[c] = df[c].round(6).map(_cell)
         else:

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from pricetide.oracles import oracle_queries
-from pricetide.plans import card_jobs
+from pricetide.plans import card_jobs, update_jobs
 from tests.helpers import normalised
 
 JOBS = {
@@ -22,18 +22,28 @@ JOBS = {
     "describe_prices": card_jobs.describe_prices,
     "daily_price_index": card_jobs.daily_price_index,
     "null_profile": card_jobs.null_profile,
+    "late_updates": update_jobs.late_updates,
+    "update_coverage": update_jobs.update_coverage,
+    "refresh_shape": update_jobs.refresh_shape,
+    "dataset_inventory": card_jobs.dataset_inventory,
+    "distinct_names": card_jobs.distinct_names,
+    "duplicate_cards": card_jobs.duplicate_cards,
 }
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in ("cards", "price_updates", "series_lines"):
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return _duck(sf001)
+
+
 def test_every_oracle_has_a_job():
     assert set(oracle_queries()) <= set(JOBS)
 
@@ -45,3 +55,17 @@ def test_job_matches_sql(spark, duck, sf001, name):
     expected = duck.sql(sql).df()[list(got.columns)]
     assert len(got) == len(expected)
     assert normalised(got).equals(normalised(expected))
+
+
+ODD_CHECKS = ["trade_report_baseline", "late_updates", "update_coverage", "dataset_inventory", "duplicate_cards",
+              "history_lengths", "platform_stats"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_job_matches_sql_on_odd_rows(spark, data_dir, name):
+    """The same comparison on a small copy of the tables with nulls, repeated
+    rows and repeated keys."""
+    folder = f"{data_dir}/odd"
+    got = JOBS[name](spark, folder).toPandas()
+    expected = _duck(folder).sql(oracle_queries()[name]).df()[list(got.columns)]
+    assert normalised(got).equals(normalised(expected))
