@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from pricetide.oracles import oracle_queries
-from pricetide.plans import card_jobs, update_jobs
+from pricetide.plans import card_jobs, series_jobs, update_jobs
 from tests.helpers import normalised
 
 JOBS = {
@@ -28,6 +28,20 @@ JOBS = {
     "dataset_inventory": card_jobs.dataset_inventory,
     "distinct_names": card_jobs.distinct_names,
     "duplicate_cards": card_jobs.duplicate_cards,
+    "build_features_daily": card_jobs.build_features_daily,
+    "holdout_split": card_jobs.holdout_split,
+    "time_series_folds": card_jobs.time_series_folds,
+    "baseline_forecast_metrics": card_jobs.baseline_forecast_metrics,
+    "feature_slice": card_jobs.feature_slice,
+    "conditional_counts": card_jobs.conditional_counts,
+    "price_extrema": card_jobs.price_extrema,
+    "dataset_status": card_jobs.dataset_status,
+    "describe_history_lengths": card_jobs.describe_history_lengths,
+    "cards_by_name": card_jobs.cards_by_name,
+    "parse_series_lines": series_jobs.parse_series_lines,
+    "series_class_balance": series_jobs.series_class_balance,
+    "shuffled_series": series_jobs.shuffled_series,
+    "validation_split": series_jobs.validation_split,
 }
 
 
@@ -58,7 +72,7 @@ def test_job_matches_sql(spark, duck, sf001, name):
 
 
 ODD_CHECKS = ["trade_report_baseline", "late_updates", "update_coverage", "dataset_inventory", "duplicate_cards",
-              "history_lengths", "platform_stats"]
+              "history_lengths", "platform_stats", "dataset_status", "parse_series_lines", "holdout_split"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
