@@ -11,13 +11,16 @@ from pricetide.functions.triples import triple_elements, triple_value
 from pricetide.schemas import CARD_KEY, HISTORY_COLUMN, PLATFORMS, TRIPLE_PLACE
 
 
-def reduce_cards(cards: DataFrame) -> DataFrame:
+def reduce_cards(cards: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (dataset, player_id).
 
     Exact repeats count once. Where a card still has several rows, the row
     with the greatest scrape_date wins, then the greatest pc_prices text by
-    code point (null lowest); the remaining columns break any further tie so
-    the choice never depends on row order.
+    code point (null lowest); the remaining columns, in table order, break any
+    further tie, so every job keeps the same row whatever the row order.
+
+    ``columns`` names the columns returned (all by default). The whole row
+    takes part in the choice, so the scan reads every column.
 
     This is one aggregation shuffled on the card key; the maximum is computed
     partially on the map side, so a card repeated many times costs one row per
@@ -26,7 +29,9 @@ def reduce_cards(cards: DataFrame) -> DataFrame:
     rest = [c for c in cards.columns if c not in CARD_KEY + ["scrape_date", "pc_prices"]]
     ordered = ["scrape_date", "pc_prices"] + rest
     kept = cards.groupBy(*CARD_KEY).agg(F.max(F.struct(*ordered)).alias("__row"))
-    return kept.select(*[F.col(c) if c in CARD_KEY else F.col(f"__row.{c}").alias(c) for c in cards.columns])
+    wanted = set(columns or cards.columns)
+    out = [c for c in cards.columns if c in CARD_KEY or c in wanted]
+    return kept.select(*[F.col(c) if c in CARD_KEY else F.col(f"__row.{c}").alias(c) for c in out])
 
 
 def with_histories(cards: DataFrame, platforms=PLATFORMS) -> DataFrame:

@@ -17,15 +17,27 @@ from pricetide.operators.encoding import (
 from pricetide.operators.features import card_feature_rows, explode_features
 from pricetide.operators.ranking import row_number_within
 from pricetide.operators.report import action_summary, baseline_report, first_per_action
-from pricetide.schemas import CARD_KEY, FEATURE_TABLE_COLUMNS, HISTORY_COLUMN, PLATFORMS
-from pricetide.session import work_root
+from pricetide.schemas import (
+    ATTRIBUTE_COLUMNS,
+    CARD_KEY,
+    FEATURE_TABLE_COLUMNS,
+    HISTORY_COLUMN,
+    PLATFORMS,
+    STAT_COLUMNS,
+)
+from pricetide.session import broadcast_if_small, work_root
 from pricetide.sources.tables import read_cards
 
 NUMERIC_FEATURE_COLUMNS = FEATURE_TABLE_COLUMNS[4:]  # data_version through price_change
 
 
-def reduced_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_ops.reduce_cards(read_cards(spark, tables_dir))
+HISTORIES = list(HISTORY_COLUMN.values())
+FEATURE_INPUTS = ["name", "data_version", "position", *ATTRIBUTE_COLUMNS, *STAT_COLUMNS, *HISTORIES]
+
+
+def reduced_cards(spark: SparkSession, tables_dir: str, columns: list[str] | None = FEATURE_INPUTS) -> DataFrame:
+    """Cards reduced to one row per card, keeping ``columns`` (None keeps all)."""
+    return card_ops.reduce_cards(read_cards(spark, tables_dir), columns)
 
 
 def feature_card_rows(reduced: DataFrame, platform: str = "pc", dedup: bool = True, codes: DataFrame | None = None) -> DataFrame:
@@ -38,17 +50,17 @@ def feature_card_rows(reduced: DataFrame, platform: str = "pc", dedup: bool = Tr
 
 def price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every platform's daily price history of each card as one row per entry."""
-    return card_ops.price_points(reduced_cards(spark, tables_dir))
+    return card_ops.price_points(reduced_cards(spark, tables_dir, HISTORIES))
 
 
 def platform_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games, goals and assists of each card as numbers for all platforms."""
-    return card_ops.platform_stats(reduced_cards(spark, tables_dir))
+    return card_ops.platform_stats(reduced_cards(spark, tables_dir, STAT_COLUMNS))
 
 
 def history_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of each card's history per platform (null when unparsable)."""
-    return card_ops.history_lengths(reduced_cards(spark, tables_dir))
+    return card_ops.history_lengths(reduced_cards(spark, tables_dir, HISTORIES))
 
 
 def quarantine_bad_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,13 +76,24 @@ def quarantine_bad_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cards_by_name(spark: SparkSession, tables_dir: str, name: str = "Ostavio Brenhardt") -> DataFrame:
-    """PC price points of the cards carrying exactly ``name``."""
-    reduced = reduced_cards(spark, tables_dir).where(F.col("name") == F.lit(name))
-    points = card_ops.price_points(reduced, ["pc"])
-    attrs = reduced.select(*CARD_KEY, "name", "data_version", "rating")
-    return points.join(attrs, CARD_KEY).select(
-        "dataset", "player_id", "pos", "name", "data_version", "rating", "date", "price"
-    )
+    """PC price points of the cards carrying exactly ``name``.
+
+    A card whose kept row has the name has at least one raw row with it, so
+    the name filter is pushed to the scan first to find candidate cards, and
+    only those cards are reduced.
+    """
+    cards = read_cards(spark, tables_dir)
+    candidates = cards.where(F.col("name") == F.lit(name)).select(*CARD_KEY).distinct()
+    reduced = card_ops.reduce_cards(
+        cards.join(broadcast_if_small(candidates), CARD_KEY, "left_semi"),
+        ["name", "data_version", "rating", "pc_prices"],
+    ).where(F.col("name") == F.lit(name))
+    from pricetide.functions.history import parse_history
+
+    return reduced.select(
+        *CARD_KEY, "name", "data_version", "rating", F.explode(parse_history(F.col("pc_prices"))["entries"]).alias("e")
+    ).select("dataset", "player_id", F.col("e.pos").alias("pos"), "name", "data_version", "rating",
+             F.col("e.date").alias("date"), F.col("e.price").alias("price"))
 
 
 # ---------------------------------------------------------------- features
@@ -108,7 +131,7 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_root(spark, tables_dir)
     cards = read_cards(spark, tables_dir)
-    reduced = card_ops.reduce_cards(cards)
+    reduced = card_ops.reduce_cards(cards, FEATURE_INPUTS)
     codes = _prepare_codes(spark, tables_dir, reduced)
     bad = card_ops.quarantine_cells(cards, ["pc"])
     bad.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine/features_pc")
@@ -245,7 +268,7 @@ def action_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def platform_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's mean positive price per platform and the PC premium over PlayStation."""
-    reduced = reduced_cards(spark, tables_dir)
+    reduced = reduced_cards(spark, tables_dir, HISTORIES)
     from pricetide.functions.history import parse_history
 
     def avg_positive(cell):
@@ -271,7 +294,7 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pc_points(spark, tables_dir):
-    return card_ops.price_points(reduced_cards(spark, tables_dir), ["pc"])
+    return card_ops.price_points(reduced_cards(spark, tables_dir, ["pc_prices"]), ["pc"])
 
 
 def describe_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +309,7 @@ def approx_describe_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_history_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary of PC history lengths per dataset (empty histories count 0)."""
-    lengths = card_ops.history_lengths(reduced_cards(spark, tables_dir), ["pc"]).where(
+    lengths = card_ops.history_lengths(reduced_cards(spark, tables_dir, ["pc_prices"]), ["pc"]).where(
         F.col("entries").isNotNull()
     )
     return profile.describe(lengths, ["dataset"], "entries")
@@ -320,7 +343,7 @@ def conditional_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_extrema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest PC history, lowest positive PC price and the count of positive prices."""
-    reduced = reduced_cards(spark, tables_dir)
+    reduced = reduced_cards(spark, tables_dir, ["pc_prices"])
     longest = card_ops.history_lengths(reduced, ["pc"]).groupBy("dataset").agg(
         F.max("entries").alias("longest")
     )
@@ -339,7 +362,7 @@ def price_extrema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct card names and versions per dataset (exact strings; null counts once)."""
-    return reduced_cards(spark, tables_dir).groupBy("dataset").agg(
+    return reduced_cards(spark, tables_dir, ["name", "data_version"]).groupBy("dataset").agg(
         profile.count_distinct_with_null("name").alias("names"),
         profile.count_distinct_with_null("data_version").alias("versions"),
     )
@@ -393,7 +416,7 @@ def dataset_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cards = read_cards(spark, tables_dir)
     raw = cards.groupBy("dataset").agg(F.count(F.lit(1)).alias("card_rows"))
-    parsed = card_ops.reduce_cards(cards).select(
+    parsed = card_ops.reduce_cards(cards, ["pc_prices"]).select(
         "dataset", card_ops.parse_history(F.col("pc_prices")).alias("h")
     )
     checks = parsed.groupBy("dataset").agg(
@@ -419,7 +442,7 @@ def dataset_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _positive_points(spark, tables_dir):
-    return card_ops.price_points(reduced_cards(spark, tables_dir)).where(F.col("price") > 0)
+    return card_ops.price_points(reduced_cards(spark, tables_dir, HISTORIES)).where(F.col("price") > 0)
 
 
 def daily_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:

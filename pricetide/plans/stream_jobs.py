@@ -15,7 +15,7 @@ from pricetide.operators.encoding import fit_category_codes
 from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import REPORT_COLUMNS, baseline_report
 from pricetide.operators.updates import merge_parts
-from pricetide.schemas import CARD_KEY, PRICE_UPDATES_SCHEMA, UPDATE_COLUMN
+from pricetide.schemas import CARD_KEY, HISTORY_COLUMN, PRICE_UPDATES_SCHEMA, UPDATE_COLUMN
 from pricetide.session import work_root
 from pricetide.sources.tables import read_cards
 from pricetide.streaming.updates import (
@@ -130,7 +130,7 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch.unpersist()
 
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
-    base = price_points(reduce_cards(cards))
+    base = price_points(reduce_cards(cards, list(HISTORY_COLUMN.values())))
     changed = keys_log.read()
     if changed is None:
         return base

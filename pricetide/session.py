@@ -9,6 +9,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Version of the layout of written outputs; a new layout never reads an old one.
+OUTPUT_LAYOUT = 2
+
 # Row bound under which a side table may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -56,7 +59,7 @@ def work_root(spark: SparkSession, tables_dir: str) -> str:
     """
     base = os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{base}/pricetide-output/{tag}"
+    return f"{base}/pricetide-output/v{OUTPUT_LAYOUT}/{tag}"
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
