@@ -378,7 +378,10 @@ def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and distinct rows, cards and repeated ids of each dataset."""
     cards = read_cards(spark, tables_dir)
     ncols = len(cards.columns)
-    per_row = cards.groupBy(*cards.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    # Distinct rows are told apart by a SHA-256 digest of the whole row, so the
+    # shuffle carries 32 bytes per row instead of its long history texts.
+    digest = F.sha2(F.to_json(F.struct(*cards.columns), {"ignoreNullFields": "false"}), 256)
+    per_row = cards.groupBy(*CARD_KEY, digest.alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     per_card = per_row.groupBy(*CARD_KEY).agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct")
     )
