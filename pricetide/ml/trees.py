@@ -58,11 +58,27 @@ def assembler() -> VectorAssembler:
 
 
 def with_folds(rows: DataFrame, folds: int) -> DataFrame:
-    return rows.withColumn("fold", (seeded_hash(FOLD_SEED, F.col("player_id"), F.col("pos")) % folds).cast("int"))
+    """Deal rows round-robin to ``folds`` folds in the order of a seeded hash,
+    so every fold gets rows and the folds do not depend on partitioning."""
+    from pricetide.operators.ranking import row_number_within
+
+    hashed = rows.withColumn("__fh", seeded_hash(FOLD_SEED, F.col("player_id"), F.col("pos")))
+    ranked = row_number_within(hashed, [], [F.col("__fh").asc(), F.col("player_id").asc(), F.col("pos").asc()], "__fr")
+    return ranked.withColumn("fold", ((F.col("__fr") - 1) % folds).cast("int")).drop("__fh", "__fr")
 
 
 def tune(train: DataFrame, cfg: TreeConfig):
-    """Cross-validate every candidate; returns (best pipeline model, grid scores)."""
+    """Cross-validate every candidate; returns (best pipeline model, grid scores).
+
+    A dataset with fewer than two rows per fold cannot be cross-validated: the
+    first candidate is fitted and no candidate gets a score.
+    """
+    if train.count() < 2 * cfg.folds:
+        lr, depth = cfg.learning_rates[0], cfg.max_depths[0]
+        scores = [{"learning_rate": float(a), "max_depth": int(b), "mean_r2": None}
+                  for a in cfg.learning_rates for b in cfg.max_depths]
+        scores[0]["chosen"] = True
+        return fit_candidate(train, cfg, lr, depth), scores
     gbt = GBTRegressor(
         labelCol=LABEL,
         featuresCol="features",

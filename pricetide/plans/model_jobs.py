@@ -53,13 +53,14 @@ class ModelRun:
         self.training = feats.where(F.col(LABEL).isNotNull())
         # Split once and materialise: every model of the run sees the same rows.
         self.split = checkpointed(holdout_roles(self.training))
-        self.fingerprints = {
-            r["dataset"]: f"{r['n']}:{r['h']}"
-            for r in self.split.groupBy("dataset").agg(
-                F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64(*FEATURE_TABLE_COLUMNS, "role"), F.lit(2147483647))).alias("h")
-            ).collect()
-        }
-        self.datasets = sorted(self.fingerprints)
+        summary = self.split.groupBy("dataset").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("role") == "train").alias("train"),
+            F.sum(F.pmod(F.xxhash64(*FEATURE_TABLE_COLUMNS, "role"), F.lit(2147483647))).alias("h"),
+        ).collect()
+        self.fingerprints = {r["dataset"]: f"{r['n']}:{r['h']}" for r in summary}
+        # A dataset needs training rows to fit a model; one without is left out.
+        self.datasets = sorted(r["dataset"] for r in summary if r["train"] > 0)
 
     def rows(self, dataset: str, role: str | None = None) -> DataFrame:
         out = self.split.where(F.col("dataset") == dataset)
