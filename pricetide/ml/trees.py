@@ -47,7 +47,8 @@ class TreeConfig:
     parallelism: int = 8
 
     def key(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
+        # The fold rule is part of the settings: folds dealt round-robin.
+        return json.dumps({**asdict(self), "fold_rule": "round-robin-v1"}, sort_keys=True)
 
 
 REFERENCE_TREES = TreeConfig(trees=3000)
