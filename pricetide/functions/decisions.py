@@ -36,7 +36,7 @@ def trade_action(prediction: Column, tax: Column, minimum: Column, buy_on: str =
     A forecast clears the bar when its size exceeds the tax and reaches the
     minimum move. The label is the current minus the next price, so a positive
     forecast means a falling price; with ``buy_on='fall'`` a positive forecast
-    gives Buy, as in the original trading rule. ``buy_on='rise'`` swaps the two.
+    gives Buy, the established trading rule. ``buy_on='rise'`` swaps the two.
     """
     clears = (F.abs(prediction) > tax) & (F.abs(prediction) >= minimum)
     up, down = ("Buy", "Sell") if buy_on == "fall" else ("Sell", "Buy")

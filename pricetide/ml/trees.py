@@ -33,7 +33,7 @@ FOLD_SEED = 11
 class TreeConfig:
     """Search space and tree settings.
 
-    ``REFERENCE_TREES`` keeps the original settings (3,000 trees); the
+    ``FULL_SEARCH`` is the full-size setting (3,000 trees); the
     default fits fewer trees per candidate so a full search stays quick.
     """
 
@@ -51,7 +51,7 @@ class TreeConfig:
         return json.dumps({**asdict(self), "fold_rule": "round-robin-v1"}, sort_keys=True)
 
 
-REFERENCE_TREES = TreeConfig(trees=3000)
+FULL_SEARCH = TreeConfig(trees=3000)
 
 
 def assembler() -> VectorAssembler:

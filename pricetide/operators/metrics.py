@@ -12,8 +12,8 @@ EPSILON = 2.220446049250313e-16
 def regression_metrics(df: DataFrame, group_cols: list[str], prediction: str, actual: str) -> DataFrame:
     """rows, rmse, mse, mae, mape and mape_actual per group.
 
-    ``mape`` divides by the prediction (floored at EPSILON), the convention of
-    the original evaluation; ``mape_actual`` is the usual fraction over the
+    ``mape`` divides by the prediction (floored at EPSILON), kept so figures stay
+    comparable with earlier reports; ``mape_actual`` is the usual fraction over the
     actual value.
     """
     p, a = F.col(prediction), F.col(actual)

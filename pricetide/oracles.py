@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Expected-result SQL (DuckDB dialect) for queries whose result SQL can state exactly.
 
 Each statement reads the input tables as views named after them. The files
 sit beside the job code in ``pricetide/plans/sql``.

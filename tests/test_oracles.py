@@ -1,4 +1,4 @@
-"""Jobs against the reference SQL stored beside them, run by DuckDB over the
+"""Jobs against the expected-result SQL stored beside them, run by DuckDB over the
 same tables at sf0.01."""
 
 import duckdb
