@@ -3,7 +3,8 @@
 The chain holds one linear model per category, in a fixed order. Each model sees
 the words of a text and the probabilities that the earlier models gave. For
 training, those earlier probabilities are predicted out of fold, so that a model
-learns from the errors it will meet and not from fitted answers.
+learns from the errors it will meet and not from fitted answers. The same predictions
+set the threshold of the verdict.
 
 Words count by presence, as whole words and as openings of 4 to 6 letters, which
 catch the endings of inflected languages. The features are the openings and words
@@ -34,7 +35,7 @@ CHAIN = (*CATEGORIES, "toxic")
 TRAINING_ROWS = 12_000  # labelled texts to learn from, at most
 FEATURES = 600
 FOLDS = 5
-THRESHOLD = 0.5
+DECAY = 1e-5
 WORD = re.compile(r"[^\W\d_]+")
 OPENINGS = (4, 5, 6)
 
@@ -47,10 +48,12 @@ def features_of(text: str | None) -> set[str]:
 
 @dataclass(frozen=True)
 class Chain:
-    """A fitted chain: the place of each feature, and each link's weights, intercept last."""
+    """A fitted chain: the place of each feature, each link's weights, intercept last, and the
+    probability of the last link from which on a text counts as toxic."""
 
     places: dict[str, int]
     weights: tuple[np.ndarray, ...]
+    threshold: float
 
     def predict(self, present: list[list[int]]) -> np.ndarray:
         """One row of probabilities per text, one column per link, given the places of its features."""
@@ -75,6 +78,18 @@ class Chain:
         return sorted(found)
 
 
+def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
+    """The cut with the best F1, half-way between the two scores that it parts; a half without any toxic row."""
+    if not truth.any():
+        return 0.5
+    order = np.argsort(-scores, kind="stable")
+    ranked, hits = scores[order], np.cumsum(truth[order])
+    f1 = 2 * hits / (np.arange(1, len(ranked) + 1) + truth.sum())
+    f1[:-1][ranked[:-1] == ranked[1:]] = 0  # equal scores stay on one side
+    k = int(f1.argmax())
+    return float((ranked[k] + ranked[k + 1]) / 2 if k + 1 < len(ranked) else ranked[k])
+
+
 def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed: int = 5) -> Chain:
     """Fit the chain on a seeded sample of at most ``rows`` labelled texts.
 
@@ -118,13 +133,13 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed
     fold = np.arange(len(data)) % FOLDS
     links = []
     for k in range(len(CHAIN)):
-        links.append(fit_logistic(x, y[:, k]))
+        links.append(fit_logistic(x, y[:, k], DECAY))
         unseen = np.zeros((len(data), 1))
         for f in range(FOLDS):
-            part = fit_logistic(x[fold != f], y[fold != f, k])
+            part = fit_logistic(x[fold != f], y[fold != f, k], DECAY)
             unseen[fold == f, 0] = sigmoid(x[fold == f] @ part[:-1] + part[-1])
         x = np.hstack([x, unseen])
-    return Chain(places, tuple(links))
+    return Chain(places, tuple(links), best_threshold(x[:, -1], y[:, -1]) if len(data) else 0.5)
 
 
 def score(texts: DataFrame, chain: Chain, *carried: str) -> DataFrame:
@@ -145,12 +160,14 @@ def score(texts: DataFrame, chain: Chain, *carried: str) -> DataFrame:
 
 def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit on the labelled documents and score all: doc_id, one probability per category, and
-    is_toxic (the last link reaches ``THRESHOLD``). Repeated rows are scored alike."""
-    scored = score(documents, fit(documents, labels), "doc_id")
-    return scored.select("doc_id", "toxicity.*").withColumn("is_toxic", F.col("toxic") >= THRESHOLD)
+    is_toxic (the last link reaches the chain's threshold). Repeated rows are scored alike."""
+    chain = fit(documents, labels)
+    scored = score(documents, chain, "doc_id")
+    return scored.select("doc_id", "toxicity.*").withColumn("is_toxic", F.col("toxic") >= chain.threshold)
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the chain does not find toxic, with their columns."""
-    scored = score(documents, fit(documents, labels), *documents.columns)
-    return scored.filter(F.col("toxicity.toxic") < THRESHOLD).select(*documents.columns)
+    chain = fit(documents, labels)
+    scored = score(documents.select(F.struct(*documents.columns).alias("row"), "text"), chain, "row")
+    return scored.filter(F.col("toxicity.toxic") < chain.threshold).select("row.*")

@@ -26,8 +26,8 @@ UNWANTED = tuple(
     " track tracker tracking viagra warez win winner xxx".split()
 )
 LONGEST_WORD = 24
-SEEDED = 0.3  # part of an unwanted site's words that comes from the list; the rest is ordinary
-PRIOR = 0.05  # share of unwanted sites
+SEEDED = 0.2  # part of an unwanted site's words that comes from the list; the rest is ordinary
+PRIOR = 0.1  # share of unwanted sites
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = (), unwanted: tuple[str, .
 
     ``pages`` has page_id, url and html (whose words give the unigram counts). Returns
     page_id, host, path, rule (the longest that fits, or null), verdict (allow or block),
-    words (of host and path) and score (log-odds that the site is unwanted). A null
+    words (of host and path, without numbers) and score (log-odds that the site is unwanted). A null
     url, or one without ``://``, has an empty host and path, no words, and is allowed.
     """
     urls = _split(pages)
@@ -121,7 +121,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = (), unwanted: tuple[str, .
     total = counts.agg(F.sum("n")).first()[0] or 1
     weights = token_weights(counts, total, unwanted)
     hosts = _host_words(urls.select("host").distinct(), counts, total)
-    path_words = F.filter(F.split(ascii_lower(F.col("path")), r"[^a-z0-9]+"), lambda w: w != "")
+    path_words = F.filter(F.split(ascii_lower(F.col("path")), r"[^a-z0-9]+"), lambda w: w.rlike("[a-z]"))
     every = F.concat(F.coalesce("words", F.array().cast("array<string>")), path_words)
     listed = F.create_map(*[x for w in unwanted for x in (F.lit(w), F.lit(weights[w]))])
     score = F.aggregate(
