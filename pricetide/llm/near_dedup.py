@@ -8,11 +8,12 @@ are cut into bands, documents that share a band are candidates, and every link
 is confirmed on the full sets.
 
 Groups of any size are handled without listing their pairs. Documents with equal
-sets are one class. Classes of a shared band are compared with a few of their
-own members only, and a band is settled once all its classes belong to one
-component; what a band leaves open is compared with more members in the next
-step. No link between different texts is lost that way: a pair is skipped only
-if its two documents are connected already.
+sets are one class. Classes of a shared band are first compared with one of them,
+the head. That settles every band whose classes then belong to one component.
+The others are cut into parts of bounded size, and each two parts meet in a task
+that compares what is not connected yet and gives out only the links that connect
+it. No link between different texts is lost: a pair is skipped only if its two
+documents are connected already.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import let
+from pricetide.llm.arrays import flat
 from pricetide.llm.text import ascii_lower, words
 from pricetide.session import checkpointed
 
 BANDS, ROWS = 32, 5  # two sets at a similarity of 0.8 share no band with a chance of 3 in a million
+PART = 400_000  # shingles in a part of a band, about
 _CHUNK = 1 << 18  # shingles hashed at a time, to stay within the processor's cache
 _SIGNATURE = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>"
 
@@ -54,14 +57,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shifts = rng.integers(0, 1 << 63, values // 2, dtype=np.uint64)
     mixers = rng.integers(0, 1 << 63, values, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
-        column = batch.column(1)
-        offsets = column.offsets.to_numpy().astype(np.int64)
-        hashes = column.values.to_numpy().view(np.uint64)
-        counts = np.diff(offsets)
+        hashes, counts = flat(batch.column(1))
+        hashes, counts = hashes.view(np.uint64), counts.astype(np.int64)
         full = np.flatnonzero(counts)
         prints = np.zeros((2, len(counts)), np.uint64)
         signature = np.zeros((len(full), values), np.uint64)
-        starts, sizes = offsets[:-1][full], counts[full]
+        starts, sizes = (np.cumsum(counts) - counts)[full], counts[full]
         done = 0
         while done < len(full):
             upto = max(done + 1, int(np.searchsorted(starts, starts[done] + _CHUNK)))
@@ -141,46 +142,96 @@ def _open(members: DataFrame) -> DataFrame:
     return members.join(mixed.filter("low < high").select("band"), "band")
 
 
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the members of two parts of a band, as far as they connect labels.
+
+    Each row holds both parts; the second is null where a part meets itself.
+    """
+    for batch in batches:
+        found: list[tuple[int, int, int, int]] = []
+        for row in range(batch.num_rows):
+            parts = [batch.column(c)[row].values for c in (0, 1) if batch.column(c)[row].is_valid]
+            members = pa.concat_arrays(parts)
+            ids, labels = (members.field(c).to_numpy() for c in (0, 1))
+            values, sizes = flat(members.field(2))
+            codes = np.unique(values, return_inverse=True)[1]
+            ends = np.cumsum(sizes)
+            starts, marked = ends - sizes, np.zeros(len(codes) + 1, np.int32)
+            names, counts = np.unique(labels, return_counts=True)
+            root = dict(zip(names.tolist(), names.tolist()))
+
+            def top(label: int) -> int:
+                while root[label] != label:
+                    label = root[label]
+                return label
+
+            # Every pair with different labels has a member outside the most common one.
+            split = len(parts[0])
+            for x in np.flatnonzero(labels != names[counts.argmax()]):
+                own = codes[starts[x] : ends[x]]
+                marked[own] = 1
+                # Two parts compare across; members of the same part meet where it is alone.
+                low, high = (0, len(ids)) if len(parts) == 1 else (split, len(ids)) if x < split else (0, split)
+                shared = np.add.reduceat(marked[codes[starts[low] : ends[high - 1]]], starts[low:high] - starts[low])
+                marked[own] = 0
+                for y in low + np.flatnonzero(shared * 100 >= (sizes[low:high] + sizes[x] - shared) * percent):
+                    a, b = top(int(labels[x])), top(int(labels[y]))
+                    if a != b:
+                        root[max(a, b)] = min(a, b)
+                        found.append((int(ids[x]), int(ids[y]), int(labels[x]), int(labels[y])))
+        columns = zip(*found) if found else [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "la", "lb"])
+
+
+def compare_parts(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that connect all similar members (band, id, label) of each band.
+
+    Parts hold 32-bit forms of the shingles; the links found with them are confirmed on the sets.
+    """
+    short = sets.select("id", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("shingles"))
+    held = members.join(short, "id")
+    sizes = held.groupBy("band").agg(F.ceil(F.sum(F.size("shingles")) / PART).cast("int").alias("parts"))
+    part = F.pmod(F.hash("id"), F.col("parts")).alias("part")
+    parts = checkpointed(
+        held.join(sizes, "band").groupBy("band", "parts", part)
+        .agg(F.collect_list(F.struct("id", "label", "shingles")).alias("members"))
+    )
+    several = parts.filter("parts > 1")
+    left, right = several.alias("l"), several.alias("r")
+    across = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.part") < F.col("r.part")))
+    meetings = parts.select("members", F.lit(None).cast(parts.schema["members"].dataType).alias("others")).union(
+        across.select("l.members", "r.members")
+    )
+    links = meetings.mapInArrow(lambda batches: _compare(batches, percent), "a long, b long, la long, lb long")
+    return confirmed(links.select("a", "b").distinct(), sets, percent)
+
+
 def link_classes(members: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
     """Confirmed links that connect all similar classes sharing a band.
 
-    ``members`` has (band, id), ``sets`` (id, shingles). In the first step each
-    class is compared with the one head (smallest id of a band) that it meets in most
-    bands. Later steps compare the open bands' classes with heads drawn from 4, 16,
-    64 ... slices of each band; heads were then compared with all others and leave.
+    ``members`` has (band, id), ``sets`` (id, shingles). Each class is compared with the one head
+    (smallest id of a band) that it meets in most bands, then with the heads of the bands still
+    open, and at last with all members of these.
     """
-    found = []
-    members = members.withColumn("label", F.col("id"))
-    heads = members.groupBy("band").agg(F.min("id").alias("head"))
+    heads = checkpointed(members.groupBy("band").agg(F.min("id").alias("head")))
     met = members.join(heads, "band").filter("id > head").groupBy("id", "head").count()
     pairs = met.groupBy("id").agg(F.max(F.struct("count", -F.col("head"))).alias("m")).select(
         F.col("id").alias("a"), (-F.col("m.col2")).alias("b")
     )
     links = checkpointed(confirmed(pairs, sets, percent))
-    slices = 4
-    while True:
-        if not links.isEmpty():
-            found.append(links.select("a", "b"))
-            named = links if "la" in links.columns else links.select(F.col("a").alias("la"), F.col("b").alias("lb"))
-            members = _relabel(members, named.select(F.col("la").alias("a"), F.col("lb").alias("b")))
-        members = checkpointed(_open(members))
-        if members.isEmpty():
-            return found
-        heads = members.groupBy("band", F.pmod(F.hash("id"), F.lit(slices)).alias("slice")).agg(
-            F.min(F.struct("id", "label")).alias("h")
-        ).select("band", F.col("h.id").alias("head"), F.col("h.label").alias("head_label"))
-        pairs = (
-            members.join(heads, "band").filter("label != head_label")
-            .select(
-                F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b"),
-                F.when(F.col("id") > F.col("head"), F.col("label")).otherwise(F.col("head_label")).alias("la"),
-                F.when(F.col("id") > F.col("head"), F.col("head_label")).otherwise(F.col("label")).alias("lb"),
-            )
-            .distinct()
-        )
-        links = checkpointed(confirmed(pairs.select("a", "b"), sets, percent).join(pairs, ["a", "b"]))
-        members = members.join(heads.select("band", F.col("head").alias("id")), ["band", "id"], "left_anti")
-        slices *= 4
+    found = [links]
+    members = checkpointed(_open(_relabel(members.withColumn("label", F.col("id")), links)))
+    others = members.join(heads, "band").select(F.col("id").alias("a"), F.col("head").alias("b"), F.col("label").alias("la"))
+    head_labels = members.select(F.col("id").alias("b"), F.col("label").alias("lb")).distinct()
+    pairs = others.distinct().join(head_labels, "b").filter("la != lb").select("a", "b", "la", "lb")
+    links = checkpointed(confirmed(pairs.select("a", "b"), sets, percent).join(pairs, ["a", "b"]))
+    found.append(links.select("a", "b"))
+    members = _relabel(members, links.select(F.col("la").alias("a"), F.col("lb").alias("b")))
+    # A band of two has been compared in full.
+    larger = members.groupBy("band").count().filter("count > 2").select("band")
+    members = checkpointed(_open(members.join(larger, "band")))
+    found.append(checkpointed(compare_parts(members, sets, percent)))
+    return found
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -208,14 +259,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
             F.col("doc_id").alias("id"), shingles(F.col("text"), shingle_words).alias("shingles")
         )
     )
-    found = link_classes(members, sets, percent)
+    links = reduce(DataFrame.union, link_classes(members, sets, percent))
+    labels = connected(links).select(F.col("id").alias("class_id"), "label")
     ids_of = classes.select(*prints, F.col("c.doc_id").alias("class_id"))
-    placed = rows.select("doc_id", *prints).join(ids_of, prints, "left")
-    own = F.coalesce("class_id", "doc_id")
-    if found:
-        labels = connected(reduce(DataFrame.union, found)).select(F.col("id").alias("class_id"), "label")
-        placed = placed.join(labels, "class_id", "left")
-        own = F.coalesce("label", own)
+    placed = rows.select("doc_id", *prints).join(ids_of, prints, "left").join(labels, "class_id", "left")
+    own = F.coalesce("label", "class_id", "doc_id")
     return placed.select("doc_id", "n_shingles", own.alias("component_id"), (F.col("doc_id") == own).alias("kept"))
 
 

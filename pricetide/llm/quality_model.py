@@ -19,38 +19,38 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import let
 from pricetide.llm.linear import fit_logistic, sigmoid
-from pricetide.llm.text import BLANKS, UPPER, count_of, without, words
+from pricetide.llm.text import count_of, only, words
 from pricetide.session import checkpointed
 
 TRAINING_ROWS = 20_000  # of each kind, positive and unlabelled, at most
 
 
+# Character classes that are rare in good texts: symbols, shouts, separators.
+MARKS = ("#*$%&<>=~", "!?", "|_")
+
+
 def form(text: Column) -> Column:
     """Measures of a text's form, each between 0 and 1, as an array.
 
-    Shares of characters: symbols, exclamation marks, separators, capitals, digits, sentence
-    marks. Shares of words: equal to the word before, without sentence marks between lines,
-    short texts. Most enter with their square root too, which tells a little from nothing.
+    The share of characters in each of ``MARKS`` and of capitals, the shares of words that repeat the one before and
+    of distinct words, and the length on a logarithmic scale. Each enters with its square root
+    too, which tells a little from nothing.
     """
     text = F.coalesce(text, F.lit(""))
 
-    def measured(w: Column) -> Column:
-        size = F.greatest(F.length(without(text, BLANKS)), F.lit(1))
-        n = F.greatest(F.size(w), F.lit(1))
+    def measured(found: Column) -> Column:
+        w, marks = found["words"], found["marks"]
+        size, n = F.greatest(F.length(text), F.lit(1)), F.greatest(F.size(w), F.lit(1))
         shares = [
-            count_of(text, "#*$%&<>{}[]=\\^~") / size,
-            count_of(text, "!?") / size,
-            count_of(text, "|_") / size,
-            count_of(text, UPPER) / size,
-            count_of(text, "0123456789") / size,
-            count_of(text, ".,;:") / size,
+            *[count_of(marks, kind) / size for kind in MARKS],
+            count_of(text, "A-Z") / size,
             F.size(F.filter(w, lambda x, i: F.coalesce(x == F.get(w, i - 1), F.lit(False)))) / n,
             F.size(F.array_distinct(w)) / n,
         ]
         extent = F.least(F.log1p(F.size(w)) / 12.0, F.lit(1.0))
-        return F.array(*shares, *[F.sqrt(s) for s in shares[:7]], extent).cast("array<double>")
+        return let(F.array(*shares, extent), lambda s: F.concat(s, F.transform(s, lambda x: F.sqrt(x))))
 
-    return let(words(text), measured)
+    return let(F.struct(words(text).alias("words"), only(text, "".join(MARKS)).alias("marks")), measured)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import let
-from pricetide.llm.text import BLANKS, count_of, without, words
+from pricetide.llm.text import BLANKS, count_of, only, without_blanks, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -23,7 +23,9 @@ BOILERPLATE = (
     r"|subscribe to our newsletter|click here to|share this (article|page)|sign in to|skip to (main )?content)\b"
 )
 
-# A document stays if at least this share of its words survives the line rules.
+NOTICE_WORDS = 60  # a longer line is text, even if it mentions one of these
+
+# A document stays if at least this share of its characters survives the line rules.
 MIN_KEPT_SHARE = 0.5
 
 WINDOW = 8  # words in a window when looking for repeated passages
@@ -38,16 +40,18 @@ def line_fails(line: Column) -> Column:
     least two separators (``|``, ``»``, ``>``), one for every four words or more; or
     one word fills half of a line of ten or more. Boilerplate: a known notice.
     """
-    def judged(parts: Column) -> Column:
+    def judged(found: Column) -> Column:
+        parts, marks = found["parts"], found["marks"]
         n = F.size(parts)
-        symbols = count_of(line, SYMBOLS) * 10 >= F.length(without(line, BLANKS))
-        shouting = count_of(line, "!?") * 3 > n
-        separators = count_of(line, "|»>")
+        symbols = count_of(marks, SYMBOLS) * 10 >= F.length(line)
+        shouting = count_of(marks, "!?") * 3 > n
+        separators = count_of(marks, "|»>")
         menu = (separators >= 2) & (separators * 4 >= n)
         monotone = (n >= 10) & (F.size(F.array_distinct(parts)) * 4 <= n)
-        return (n > 0) & (((n > 2) & (symbols | shouting)) | menu | monotone | line.rlike(BOILERPLATE))
+        notice = (n <= NOTICE_WORDS) & line.rlike(BOILERPLATE)
+        return (n > 0) & (((n > 2) & (symbols | shouting)) | menu | monotone | notice)
 
-    return let(words(line), judged)
+    return let(F.struct(words(line).alias("parts"), only(line, f"{SYMBOLS}!?»").alias("marks")), judged)
 
 
 def repeated_words(text_words: Column, window: int = WINDOW) -> Column:
@@ -65,7 +69,8 @@ def repeated_words(text_words: Column, window: int = WINDOW) -> Column:
             F.sequence(F.lit(0), F.size(h) - window),
             lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(window)]),
         )
-        return let(ends, of_windows)
+        # Most texts repeat no window, which a set tells at once.
+        return let(ends, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("bigint")).otherwise(of_windows(w)))
 
     def of_windows(w: Column) -> Column:
         packed = F.transform(
@@ -106,7 +111,7 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer
     than 20 words, or over 30% of them in repeated windows) and kept (false if
     base_failed or if the lines that pass hold less than ``MIN_KEPT_SHARE`` of the
-    words). A null or blank text has no words and is not kept; repeated rows are
+    characters). A null or blank text has no words and is not kept; repeated rows are
     judged alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -120,12 +125,13 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
             words(F.col("text")),
             lambda w: F.struct(F.size(w).cast("bigint").alias("n_words"), repeated_words(w).alias("n_repeat_words")),
         ).alias("m"),
-        F.length(without(text, BLANKS)).cast("bigint").alias("word_chars"),
+        F.length(text).alias("n_chars"),
+        F.length(without_blanks(text)).cast("bigint").alias("word_chars"),
         count_of(text, SYMBOLS).cast("bigint").alias("n_symbols"),
         let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("bigint").alias("n_dup_lines"),
     )
     failed = (F.col("m.n_words") < 20) | (F.col("m.n_repeat_words") * 100 > F.col("m.n_words") * 30)
-    enough = F.size(words(F.col("clean_text"))) >= F.col("m.n_words") * F.lit(MIN_KEPT_SHARE)
+    enough = F.length("clean_text") >= F.col("n_chars") * F.lit(MIN_KEPT_SHARE)
     return measured.select(
         "doc_id",
         *carried,

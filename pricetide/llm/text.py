@@ -19,14 +19,19 @@ def words(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[ \t-\r]+"))
 
 
-def without(text: Column, characters: str) -> Column:
-    """The text without any of the given characters."""
-    return F.translate(text, characters, "")
+def without_blanks(text: Column) -> Column:
+    """The text without white space."""
+    return F.translate(text, BLANKS, "")
+
+
+def only(text: Column, characters: str) -> Column:
+    """The characters of the text that are in a character class, given as in ``[...]``."""
+    return F.regexp_replace(text, f"[^{characters}]+", "")
 
 
 def count_of(text: Column, characters: str) -> Column:
-    """How many characters of the text are among the given ones."""
-    return F.length(text) - F.length(without(text, characters))
+    """How many characters of the text are in a character class, given as in ``[...]``."""
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
 def ascii_lower(text: Column) -> Column:
