@@ -34,6 +34,7 @@ CHAIN = (*CATEGORIES, "toxic")
 
 TRAINING_ROWS = 12_000  # labelled texts to learn from, at most
 FEATURES = 600
+LEAST_GAIN = 4.5  # features less typical of toxic texts than this are often so by chance
 FOLDS = 5
 DECAY = 1e-5
 WORD = re.compile(r"[^\W\d_]+")
@@ -117,7 +118,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     )
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1.0)) - F.log((F.col("good") + 0.5) / (clean + 1.0))
-    typical = seen.filter(F.col("bad") >= 2).withColumn("gain", odds * F.sqrt("bad")).filter("gain > 0")
+    typical = seen.filter(F.col("bad") >= 2).withColumn("gain", odds * F.sqrt("bad")).filter(F.col("gain") > LEAST_GAIN)
     places = {r["feature"]: k for k, r in enumerate(typical.orderBy(F.desc("gain"), "feature").limit(FEATURES).collect())}
     named = sorted(set().union(*CATEGORIES.values()))
     kept = F.array_intersect("features", F.array(*[F.lit(f) for f in [*places, *named]]))

@@ -78,14 +78,16 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def _host_words(hosts: DataFrame, counts: DataFrame, total: int) -> DataFrame:
-    """The words of every host: host, words. Only counts of strings inside a name reach its row."""
+def _host_words(hosts: DataFrame, counts: DataFrame, total: int, unwanted: tuple[str, ...]) -> DataFrame:
+    """The words of every host: host, words. Only counts of strings inside a name reach its row.
+    Listed words count as seen once even if no page has them."""
     names = hosts.select(F.explode(F.split("host", r"[^a-z0-9]+")).alias("name")).filter("name != ''").distinct()
     places = F.sequence(F.lit(1), F.length("name"))
     inside = F.flatten(F.transform(places, lambda s: F.transform(
         F.sequence(F.lit(1), F.least(F.length("name") - s + 1, F.lit(LONGEST_WORD))), lambda k: F.substring("name", s, k)
     )))
     known = names.select("name", F.explode(F.array_distinct(inside)).alias("word")).join(counts, "word", "left")
+    known = known.withColumn("n", F.coalesce("n", F.when(F.col("word").isin(*unwanted), F.lit(1))))
     grouped = known.groupBy("name").agg(F.map_from_entries(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n")))).alias("counts"))
 
     @F.pandas_udf("array<string>")
@@ -120,7 +122,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = (), unwanted: tuple[str, .
     counts = word_counts(pages).persist()
     total = counts.agg(F.sum("n")).first()[0] or 1
     weights = token_weights(counts, total, unwanted)
-    hosts = _host_words(urls.select("host").distinct(), counts, total)
+    hosts = _host_words(urls.select("host").distinct(), counts, total, unwanted)
     path_words = F.filter(F.split(ascii_lower(F.col("path")), r"[^a-z0-9]+"), lambda w: w.rlike("[a-z]"))
     every = F.concat(F.coalesce("words", F.array().cast("array<string>")), path_words)
     listed = F.create_map(*[x for w in unwanted for x in (F.lit(w), F.lit(weights[w]))])
