@@ -32,7 +32,7 @@ CATEGORIES = {
 }
 CHAIN = (*CATEGORIES, "toxic")
 
-TRAINING_ROWS = 12_000  # labelled texts to learn from, at most
+TRAINING_ROWS = 8_000  # labelled texts to learn from, at most
 FEATURES = 600
 LEAST_GAIN = 4.5  # features less typical of toxic texts than this are often so by chance
 FOLDS = 5
@@ -125,7 +125,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed
     data = held.select("doc_id", "toxic", kept.alias("features")).orderBy("doc_id").toPandas()
     held.unpersist()
 
-    x = np.zeros((len(data), len(places)))
+    x = np.zeros((len(data), len(places)), np.float32)
     y = np.zeros((len(data), len(CHAIN)))
     y[:, -1] = data["toxic"]
     for row, (found, label) in enumerate(zip(data["features"], data["toxic"])):
@@ -135,7 +135,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed
     links = []
     for k in range(len(CHAIN)):
         links.append(fit_logistic(x, y[:, k], DECAY))
-        unseen = np.zeros((len(data), 1))
+        unseen = np.zeros((len(data), 1), np.float32)
         for f in range(FOLDS):
             part = fit_logistic(x[fold != f], y[fold != f, k], DECAY)
             unseen[fold == f, 0] = sigmoid(x[fold == f] @ part[:-1] + part[-1])
