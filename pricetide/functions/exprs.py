@@ -19,6 +19,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def stripped(text: Column) -> Column:
+    """The text without outer white space, tabs and line ends included."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
 def shifted_pairs(arr: Column, body: Callable[[Column, Column], Column]) -> Column:
     """``body(element, next element or null)`` for every element of ``arr``."""
     return F.transform(arr, lambda e, i: body(e, F.get(arr, i + 1)))

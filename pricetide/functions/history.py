@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.exprs import let
+from pricetide.functions.exprs import let, stripped
 
 # A plain or exponent-form decimal number; special values such as NaN,
 # Infinity or hexadecimal floats are not accepted.
@@ -53,8 +53,8 @@ def _entries(pieces: Column) -> Column:
     return F.transform(
         F.arrays_zip(*[F.filter(pieces, _every_third(r)).alias(f"c{r}") for r in range(3)]),
         lambda e: F.struct(
-            F.trim(F.concat(e["c0"], F.lit(","), e["c1"])).alias("d"),
-            F.trim(e["c2"]).alias("p"),
+            stripped(F.concat(e["c0"], F.lit(","), e["c1"])).alias("d"),
+            stripped(e["c2"]).alias("p"),
         ),
     )
 
@@ -105,7 +105,7 @@ def parse_history(cell: Column) -> Column:
         )
         return F.struct(status.alias("status"), entries.alias("entries"))
 
-    return let(F.trim(cell), with_pieces).cast(PARSED_TYPE)
+    return let(stripped(cell), with_pieces).cast(PARSED_TYPE)
 
 
 def with_history(df: DataFrame, cell: str, out: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.schemas import CATEGORY_COLUMNS
-from pricetide.session import broadcast_if_small, checkpointed
+from pricetide.session import broadcast_if_small, checkpointed, rewrite_table
 
 CODES_SCHEMA = "dataset string, column_name string, category string, code int"
 
@@ -68,18 +68,13 @@ def decode_categories(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS)
 
 
 def save_category_codes(codes: DataFrame, path: str) -> None:
-    """Write the codes partitioned by dataset, replacing only the datasets written."""
-    (
-        codes.repartition("dataset")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset")
-        .parquet(path)
-    )
+    """Replace the written codes, partitioned by dataset."""
+    rewrite_table(codes, path)
 
 
 def load_category_codes(spark: SparkSession, path: str, datasets=None) -> DataFrame:
-    codes = spark.read.parquet(path).select("dataset", "column_name", "category", F.col("code").cast("int"))
+    codes = spark.read.schema("column_name string, category string, code int, dataset string").parquet(path)
+    codes = codes.select("dataset", "column_name", "category", "code")
     if datasets is not None:
         codes = codes.where(F.col("dataset").isin(list(datasets)))
     return codes

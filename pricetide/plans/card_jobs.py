@@ -25,7 +25,7 @@ from pricetide.schemas import (
     PLATFORMS,
     STAT_COLUMNS,
 )
-from pricetide.session import broadcast_if_small, work_root
+from pricetide.session import broadcast_if_small, rewrite_table, work_root
 from pricetide.sources.tables import read_cards
 
 NUMERIC_FEATURE_COLUMNS = FEATURE_TABLE_COLUMNS[4:]  # data_version through price_change
@@ -67,8 +67,7 @@ def quarantine_bad_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unparsable history cells with their reason, written aside with counts."""
     bad = card_ops.quarantine_cells(read_cards(spark, tables_dir))
     out = work_root(spark, tables_dir)
-    bad.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine/cells")
-    written = spark.read.parquet(f"{out}/quarantine/cells")
+    written = rewrite_table(bad, f"{out}/quarantine/cells")
     written.groupBy("dataset", "platform", "reason").count().write.mode("overwrite").parquet(
         f"{out}/quarantine/counts"
     )
@@ -99,21 +98,6 @@ def cards_by_name(spark: SparkSession, tables_dir: str, name: str = "Ostavio Bre
 # ---------------------------------------------------------------- features
 
 
-def _write_features(df: DataFrame, path: str, partitions=("dataset",)) -> None:
-    (
-        df.repartition(*partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-
-
-def _read_rebuilt(spark: SparkSession, path: str, datasets: DataFrame, columns) -> DataFrame:
-    """Read a written table back, limited to the datasets rebuilt in this run."""
-    return spark.read.parquet(path).join(F.broadcast(datasets), "dataset", "left_semi").select(*columns)
-
-
 def _prepare_codes(spark: SparkSession, tables_dir: str, reduced: DataFrame) -> DataFrame:
     """Fit, save and reload the category codes of every dataset in ``reduced``."""
     path = f"{work_root(spark, tables_dir)}/encoders/categories"
@@ -126,8 +110,8 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled PC feature table, written partitioned by dataset.
 
     Unparsable PC histories are quarantined, the category encoder is saved per
-    dataset, and only the datasets present in this run's input are replaced in
-    the written table, so a rerun after a stop yields the same table.
+    dataset, and the written table is replaced as a whole, so a rerun after a stop
+    or a changed input leaves no old rows.
     """
     out = work_root(spark, tables_dir)
     cards = read_cards(spark, tables_dir)
@@ -136,9 +120,7 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = card_ops.quarantine_cells(cards, ["pc"])
     bad.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine/features_pc")
     features = explode_features(card_feature_rows(reduced, codes, "pc"))
-    _write_features(features, f"{out}/features/pc")
-    datasets = reduced.select("dataset").distinct()
-    return _read_rebuilt(spark, f"{out}/features/pc", datasets, FEATURE_TABLE_COLUMNS)
+    return rewrite_table(features, f"{out}/features/pc").select(*FEATURE_TABLE_COLUMNS)
 
 
 def build_features_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,9 +128,7 @@ def build_features_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_root(spark, tables_dir)
     reduced = reduced_cards(spark, tables_dir)
     features = explode_features(feature_card_rows(reduced, "pc", dedup=False))
-    _write_features(features, f"{out}/features_daily/pc")
-    datasets = reduced.select("dataset").distinct()
-    return _read_rebuilt(spark, f"{out}/features_daily/pc", datasets, FEATURE_TABLE_COLUMNS)
+    return rewrite_table(features, f"{out}/features_daily/pc").select(*FEATURE_TABLE_COLUMNS)
 
 
 def all_platform_card_rows(reduced: DataFrame) -> DataFrame:
@@ -165,10 +145,8 @@ def build_features_all_platforms(spark: SparkSession, tables_dir: str) -> DataFr
     out = work_root(spark, tables_dir)
     reduced = reduced_cards(spark, tables_dir)
     features = explode_features(all_platform_card_rows(reduced), extra=["platform"])
-    _write_features(features, f"{out}/features_all", ("dataset", "platform"))
-    datasets = reduced.select("dataset").distinct()
     cols = ["dataset", "platform"] + FEATURE_TABLE_COLUMNS[1:]
-    return _read_rebuilt(spark, f"{out}/features_all", datasets, cols)
+    return rewrite_table(features, f"{out}/features_all", ("dataset", "platform")).select(*cols)
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pricetide.operators.report import REPORT_COLUMNS, card_summaries, decide, f
 from pricetide.operators.splits import expanding_folds, holdout_roles
 from pricetide.plans.card_jobs import _prepare_codes, feature_card_rows, reduced_cards
 from pricetide.schemas import FEATURE_TABLE_COLUMNS, LABEL
-from pricetide.session import checkpointed, work_root
+from pricetide.session import checkpointed, rewrite_table, work_root
 
 DEFAULT_TREES = trees.TreeConfig()
 
@@ -104,7 +104,11 @@ class ModelRun:
         """Rows chosen by ``rows_of(dataset)`` scored by that dataset's reloaded tree model."""
         self.ensure_trees()
         parts = [trees.predict(trees.load_model(self.tree_path(d)), rows_of(d), out) for d in self.datasets]
-        return reduce(DataFrame.unionByName, parts)
+        return self._together(parts, out)
+
+    def _together(self, parts: list[DataFrame], out: str) -> DataFrame:
+        """The scored rows of all datasets; an empty table if none of them has a model."""
+        return reduce(DataFrame.unionByName, parts or [self.split.limit(0).withColumn(out, F.lit(None).cast("double"))])
 
     # ---- second model
 
@@ -126,7 +130,7 @@ class ModelRun:
         parts = [
             predict_second(trees.load_model(self.second_path(d)), rows_of(d), out) for d in self.datasets
         ]
-        return reduce(DataFrame.unionByName, parts)
+        return self._together(parts, out)
 
 
 # ---------------------------------------------------------------- jobs
@@ -322,15 +326,12 @@ def trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked report driven by the saved tree model, the second forecast alongside.
 
     The report is written per dataset together with the first two rows of each
-    action.
+    action. Cards of a dataset without a model have no forecast and the action Nothing.
     """
     run = ModelRun(spark, tables_dir)
     report = model_trade_report(run)
     path = f"{run.root}/reports/trade_report"
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path)
-    written = spark.read.parquet(path).join(
-        F.broadcast(spark.createDataFrame([(d,) for d in run.datasets], "dataset string")), "dataset", "left_semi"
-    ).select(*TRADE_REPORT_COLUMNS)
+    written = rewrite_table(report, path)
     first_per_action(written, 2).write.mode("overwrite").parquet(f"{run.root}/reports/trade_report_top")
     return written
 
@@ -349,24 +350,25 @@ EXPORT_HEADERS = {
 }
 
 
+# Outer blanks belong to names and versions.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each dataset's trade report as headed CSV in rank order.
 
     Rows are range-partitioned by (dataset, rank) and sorted, so each
     dataset's part files, read in name order, list its rows in rank order.
-    Only the datasets written in this run are replaced.
+    The export is replaced as a whole.
     """
     run = ModelRun(spark, tables_dir)
     report = model_trade_report(run)
     path = f"{run.root}/exports/trade_report_csv"
     ordered = report.repartitionByRange("dataset", "rank").sortWithinPartitions("dataset", "rank")
     ordered.select("dataset", *[F.col(c).alias(h) for c, h in EXPORT_HEADERS.items()]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("dataset").option("header", True).option("quoteAll", False).option("escape", '"').csv(path)
-    back = read_export(spark, path)
-    return back.join(
-        F.broadcast(spark.createDataFrame([(d,) for d in run.datasets], "dataset string")), "dataset", "left_semi"
-    ).groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
+        "partitionOverwriteMode", "static"
+    ).partitionBy("dataset").options(header=True, escape='"', **KEEP_BLANKS).csv(path)
+    return read_export(spark, path).groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -375,8 +377,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         "`Current Price` double, `Average Price Change` double, `Tree Prediction` double, "
         "`Second Prediction` double, Action string"
     )
-    return spark.read.schema(schema + ", dataset string").option("header", True).option("multiLine", True).option(
-        "escape", '"'
+    return spark.read.schema(schema + ", dataset string").options(
+        header=True, multiLine=True, escape='"', **KEEP_BLANKS
     ).csv(path)
 
 
@@ -396,8 +398,7 @@ def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     if run.datasets:
         report = model_trade_report(run)
         path = f"{run.root}/reports/run_all"
-        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path)
-        counts = spark.read.parquet(path).where(F.col("dataset").isin(run.datasets)).groupBy("dataset").agg(
+        counts = rewrite_table(report, path).where(F.col("dataset").isin(run.datasets)).groupBy("dataset").agg(
             F.count(F.lit(1)).cast("bigint").alias("report_rows")
         )
     else:

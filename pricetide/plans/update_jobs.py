@@ -12,11 +12,9 @@ from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import baseline_report
 from pricetide.operators import updates as ops
 from pricetide.schemas import CARD_KEY
-from pricetide.session import work_root
+from pricetide.session import rewrite_table, work_root
 from pricetide.sources.tables import read_cards, read_price_updates
 
-MERGED_COLUMNS = None  # set from the cards schema at call time
-
 
 def refresh_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards joined with every matching update row, histories overwritten.
@@ -28,8 +26,7 @@ def refresh_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = read_price_updates(spark, tables_dir)
     out = work_root(spark, tables_dir)
     refreshed = ops.refresh_prices(cards, updates)
-    refreshed.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/refreshed/cards")
-    written = spark.read.parquet(f"{out}/refreshed/cards").select(*cards.columns)
+    written = rewrite_table(refreshed, f"{out}/refreshed/cards").select(*cards.columns)
     shape = refresh_shape_of(cards, updates, written)
     shape.coalesce(1).write.mode("overwrite").parquet(f"{out}/refreshed/shape")
     return written

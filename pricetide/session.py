@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +55,13 @@ def work_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder for the written outputs of jobs over the tables in ``tables_dir``.
 
     It sits next to the checkpoint folder (the shared folder the cluster names)
-    and is keyed by the input location, so runs over different inputs never
+    and is keyed by the input's full address, so runs over different inputs never
     share outputs.
     """
     base = os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    folder = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    located = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    tag = hashlib.sha1(located.encode()).hexdigest()[:12]
     return f"{base}/pricetide-output/v{OUTPUT_LAYOUT}/{tag}"
 
 
@@ -73,6 +76,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
+def rewrite_table(df: DataFrame, path: str, partitions: Sequence[str] = ("dataset",)) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and read it back with the same columns and types.
+
+    The whole table is replaced, so nothing stays of a partition that has no rows any more. Large
+    partitions are written by several tasks. An empty result reads back as an empty table.
+    """
+    spread = df.hint("rebalance", *[F.col(c) for c in partitions])
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -11,6 +11,7 @@ snake_case name.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,18 @@ def _typed(df: DataFrame, mapping: dict, schema, *extra) -> DataFrame:
 
 
 def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Card CSVs (a file, folder or glob); ``dataset`` is each file's stem."""
+    """Card CSVs (a file, folder or glob); ``dataset`` is each file's stem.
+
+    Each file is one database and is read by its own header, so columns may come in any order.
+    """
+    files = sorted(r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect())
+    parts = [_read_card_file(spark, f) for f in files]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _read_card_file(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    raw = raw.where(F.col("`Player ID`") != F.lit("Player ID"))
+    raw = raw.where(~F.col("`Player ID`").eqNullSafe(F.lit("Player ID")))
     typed = _typed(raw, CARD_HEADERS, CARDS_SCHEMA, _file_stem().alias("dataset"))
     known = [f.name for f in CARDS_SCHEMA.fields]
     for name in known:
@@ -90,7 +100,7 @@ def read_update_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     ``loaded_at`` its modification time, also taken as the scrape time when the
     file carries none."""
     raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    raw = raw.where(F.col("`Player ID`") != F.lit("Player ID"))
+    raw = raw.where(~F.col("`Player ID`").eqNullSafe(F.lit("Player ID")))
     typed = _typed(
         raw, UPDATE_HEADERS, PRICE_UPDATES_SCHEMA,
         F.col("_metadata.file_name").alias("batch_file"),
