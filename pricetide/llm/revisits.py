@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.text import ascii_lower
+from pricetide.session import checkpointed
 
 # Headers that describe the stored content itself; a not-modified answer never replaces them.
 CONTENT_HEADERS = ("content-encoding", "content-length", "content-range", "content-type", "transfer-encoding")
@@ -88,7 +89,7 @@ def resolve(captures: DataFrame) -> DataFrame:
     by_span = Window.partitionBy("canonical_url", "span")
     # A range ending just before the row's own time leaves out responses of the same moment.
     earlier = by_span.orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("full", full)
+    rows = checkpointed(rows.withColumn("full", full))  # read three times below
     within = rows.withColumn("near", F.max("full").over(earlier))
     last = rows.filter("full is not null").groupBy("canonical_url", "span").agg(F.max("full").alias("last"))
     spans = rows.filter(usable).select("canonical_url", "span").distinct().join(last, ["canonical_url", "span"], "left")
