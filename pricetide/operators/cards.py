@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.exprs import shifted_pairs
 from pricetide.functions.history import parse_history, with_history
 from pricetide.functions.triples import triple_elements, triple_value
 from pricetide.schemas import CARD_KEY, HISTORY_COLUMN, PLATFORMS, TRIPLE_PLACE
@@ -54,6 +55,21 @@ def price_points(reduced: DataFrame, platforms=PLATFORMS) -> DataFrame:
     )
 
 
+def price_moves(reduced: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """Differences between successive positive prices of each card, per platform.
+
+    Every card and platform ends with one null ``move``, so those without moves stay.
+    """
+    parsed = with_histories(reduced.select(*CARD_KEY, *[HISTORY_COLUMN[p] for p in platforms]), platforms)
+
+    def moves(p: str):
+        priced = F.filter(F.col(f"h_{p}.entries"), lambda e: e["price"] > 0)
+        return shifted_pairs(priced, lambda now, later: later["price"] - now["price"])
+
+    per_platform = F.array(*[F.struct(F.lit(p).alias("platform"), moves(p).alias("moves")) for p in platforms])
+    return parsed.select(*CARD_KEY, F.inline(per_platform)).select(*CARD_KEY, "platform", F.explode_outer("moves").alias("move"))
+
+
 def history_lengths(reduced: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Entries per card and platform: 0 when empty, null when malformed."""
     parsed = with_histories(reduced.select(*CARD_KEY, *[HISTORY_COLUMN[p] for p in platforms]), platforms)

@@ -134,12 +134,12 @@ def late_rows(updates: DataFrame) -> DataFrame:
     the card's distinct load times (a few per card, one per batch file), so
     even a card present in every file is handled by a small window.
     """
-    rows = updates.where(F.col("player_id").isNotNull()).distinct()
+    rows = updates.where(F.col("player_id").isNotNull()).select("batch_file", *CARD_KEY, "scraped_at", "loaded_at").distinct()
     per_load = rows.groupBy(*CARD_KEY, "loaded_at").agg(F.max("scraped_at").alias("__max_scraped"))
     w = Window.partitionBy(*CARD_KEY).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     per_load = per_load.withColumn("newer_scraped_at", F.max("__max_scraped").over(w)).drop("__max_scraped")
     late = rows.join(per_load, CARD_KEY + ["loaded_at"]).where(F.col("newer_scraped_at") > F.col("scraped_at"))
-    return late.select("batch_file", "dataset", "player_id", "scraped_at", "loaded_at", "newer_scraped_at").distinct()
+    return late.select("batch_file", "dataset", "player_id", "scraped_at", "loaded_at", "newer_scraped_at")
 
 
 def coverage(reduced: DataFrame, updates: DataFrame) -> DataFrame:

@@ -263,6 +263,24 @@ def platform_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("pc_premium", F.col("avg_pc") / F.col("avg_ps") - 1)
 
 
+def card_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each reported card's price moves from day to day on each platform.
+
+    A card is too volatile when the sample deviation of its moves exceeds the minimum
+    move that its report asks for (by more than rounding); null with fewer than two moves.
+    """
+    reduced = reduced_cards(spark, tables_dir)
+    key = [*CARD_KEY, "platform"]
+    report = baseline_report(all_platform_card_rows(reduced), group_cols=("dataset", "platform"))
+    moves = card_ops.price_moves(reduced).groupBy(*key).agg(
+        F.count("move").alias("moves"), F.stddev_samp("move").alias("move_stddev")
+    )
+    return report.join(moves, key).select(
+        *key, "moves", "move_stddev", "current_price", "min_change",
+        (F.col("move_stddev") > F.col("min_change") * (1 + 1e-9)).alias("too_volatile"),
+    )
+
+
 # ---------------------------------------------------------------- profiles
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,29 +29,35 @@ def refresh_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_root(spark, tables_dir)
     refreshed = ops.refresh_prices(cards, updates)
     written = rewrite_table(refreshed, f"{out}/refreshed/cards").select(*cards.columns)
-    shape = refresh_shape_of(cards, updates, written)
-    shape.coalesce(1).write.mode("overwrite").parquet(f"{out}/refreshed/shape")
+    refresh_shape_of(cards, updates).coalesce(1).write.mode("overwrite").parquet(f"{out}/refreshed/shape")
     return written
 
 
-def refresh_shape_of(cards: DataFrame, updates: DataFrame, refreshed: DataFrame) -> DataFrame:
-    parts = [
-        (name, df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.col("rows").cast("bigint"), F.lit(len(df.columns)).cast("int").alias("columns")
-        ))
-        for name, df in [("cards", cards), ("price_updates", updates), ("refreshed", refreshed)]
-    ]
-    out = parts[0][1]
-    for _, df in parts[1:]:
-        out = out.unionByName(df)
-    return out
+def refresh_shape_of(cards: DataFrame, updates: DataFrame) -> DataFrame:
+    """Row and column counts around the refresh.
+
+    Each card key gives as many refreshed rows as it has cards times updates, so the
+    joined rows are counted without being made.
+    """
+    def per_key(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*CARD_KEY).agg(F.count(F.lit(1)).alias(name))
+
+    def shape(name: str, rows: DataFrame, columns: int) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"), F.lit(columns).cast("int").alias("columns"))
+
+    matched = per_key(cards, "c").join(per_key(updates, "u"), CARD_KEY)
+    refreshed = matched.agg(F.coalesce(F.sum(F.col("c") * F.col("u")), F.lit(0)).alias("rows"))
+    count = F.count(F.lit(1)).alias("rows")
+    return (
+        shape("cards", cards.agg(count), len(cards.columns))
+        .unionByName(shape("price_updates", updates.agg(count), len(updates.columns)))
+        .unionByName(shape("refreshed", refreshed, len(cards.columns)))
+    )
 
 
 def refresh_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of cards, updates and the refreshed table."""
-    cards = read_cards(spark, tables_dir)
-    updates = read_price_updates(spark, tables_dir)
-    return refresh_shape_of(cards, updates, ops.refresh_prices(cards, updates))
+    return refresh_shape_of(read_cards(spark, tables_dir), read_price_updates(spark, tables_dir))
 
 
 def merged_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,11 +86,36 @@ def upsert_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/merged/cards").select(*cards.columns, "last_scraped_at")
 
 
+def report_after(cards: DataFrame, updates: DataFrame) -> DataFrame:
+    """Baseline trade report on the cards after merging ``updates``."""
+    merged = ops.merge_latest(cards, updates).drop("last_scraped_at", "__old_pc", "__known")
+    return baseline_report(card_feature_rows(merged, fit_category_codes(merged), "pc"))
+
+
 def refreshed_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline trade report on the card table after merging all updates."""
-    merged = merged_cards(spark, tables_dir).drop("last_scraped_at", "__old_pc", "__known")
-    rows = card_feature_rows(merged, fit_category_codes(merged), "pc")
-    return baseline_report(rows)
+    return report_after(read_cards(spark, tables_dir), read_price_updates(spark, tables_dir))
+
+
+def report_drift(
+    spark: SparkSession, tables_dir: str, before: datetime | None = None, after: datetime | None = None
+) -> DataFrame:
+    """Per dataset, how many cards change their action between two runs of the trade report.
+
+    A run uses the updates loaded at or before its time. By default the first run uses
+    none and the second all. A card in only one report does not count as changed.
+    """
+    cards, updates = read_cards(spark, tables_dir), read_price_updates(spark, tables_dir)
+    first = updates.where(F.lit(False) if before is None else F.col("loaded_at") <= F.lit(before))
+    second = updates if after is None else updates.where(F.col("loaded_at") <= F.lit(after))
+    old = report_after(cards, first).select(*CARD_KEY, F.col("action").alias("old"))
+    new = report_after(cards, second).select(*CARD_KEY, F.col("action").alias("new"))
+    return old.join(new, CARD_KEY, "full").groupBy("dataset").agg(
+        F.count("old").alias("cards_before"),
+        F.count("new").alias("cards_after"),
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull()).alias("cards_both"),
+        F.count_if(F.col("old") != F.col("new")).alias("changed"),
+    )
 
 
 def late_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
