@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.metrics import classification_metrics
-from pricetide.operators.series import shuffled, validation_roles
+from pricetide.operators.series import SHUFFLE_SEED, shuffled, validation_roles
 
 
 @dataclass
@@ -27,6 +27,7 @@ class SeriesConfig:
     max_iterations: int = 100
     patience: int = 10  # iterations without improvement before stopping
     seed: int = 42
+    shuffle_seed: int = SHUFFLE_SEED  # order in which the validation rows are taken
     validation_fraction: float = 0.2
 
 
@@ -49,7 +50,7 @@ def fit_series_classifier(train: DataFrame, cfg: SeriesConfig = SeriesConfig()):
     ``train`` has series_id, label (0 .. n_classes-1) and readings.
     Returns (model, iterations trained, best validation log loss).
     """
-    roles = validation_roles(shuffled(train), cfg.validation_fraction)
+    roles = validation_roles(shuffled(train, cfg.shuffle_seed), cfg.validation_fraction)
     fit_rows = _vectors(roles.where(F.col("role") == "fit")).cache()
     val_rows = _vectors(roles.where(F.col("role") == "validation")).cache()
     layers = [cfg.n_features, cfg.hidden, cfg.n_classes]
