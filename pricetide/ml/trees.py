@@ -2,8 +2,11 @@
 
 Per dataset: the candidates of a small grid (learning rate x depth) are scored
 by mean R2 over k folds of the training rows, the best is refitted on all of
-them, saved, reloaded and evaluated on the held-out rows. Folds are assigned by
-a seeded hash of the row key, so they do not depend on partitioning.
+them, saved, reloaded and evaluated on the held-out rows. Folds are dealt in the
+order of a seeded hash of the row key, so they do not depend on partitioning.
+
+Boosting may take thousands of trees and stops once a tenth of the training rows,
+kept aside, shows no further gain.
 
 Fitting runs on the cluster (MLlib aggregates tree statistics on executors);
 only the dataset names, the grid scores and the models reach the driver.
@@ -12,18 +15,21 @@ only the dataset names, the grid scores and the models reach the driver.
 from __future__ import annotations
 
 import json
-import time
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from itertools import product
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.hashing import seeded_hash
+from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import LABEL, MODEL_FEATURES
 
 FOLD_SEED = 11
@@ -33,25 +39,23 @@ FOLD_SEED = 11
 class TreeConfig:
     """Search space and tree settings.
 
-    ``FULL_SEARCH`` is the full-size setting (3,000 trees); the
-    default fits fewer trees per candidate so a full search stays quick.
+    ``trees`` is the most that a model may have; boosting stops earlier when a tree
+    lowers the validation error by less than ``least_gain`` of it.
     """
 
     learning_rates: list = field(default_factory=lambda: [0.1, 0.01, 0.02])
     max_depths: list = field(default_factory=lambda: [5, 8, 16, 30])
     folds: int = 5
-    trees: int = 10
+    trees: int = 3000
+    least_gain: float = 0.001
     feature_fraction: str = "0.3"
     min_rows_per_leaf: int = 412
     seed: int = 42
     parallelism: int = 8
 
     def key(self) -> str:
-        # The fold rule is part of the settings: folds dealt round-robin.
-        return json.dumps({**asdict(self), "fold_rule": "round-robin-v1"}, sort_keys=True)
-
-
-FULL_SEARCH = TreeConfig(trees=3000)
+        # The rules that are not settings: how folds are dealt and when boosting stops.
+        return json.dumps({**asdict(self), "rules": "round-robin, validated"}, sort_keys=True)
 
 
 def assembler() -> VectorAssembler:
@@ -60,67 +64,84 @@ def assembler() -> VectorAssembler:
 
 def with_folds(rows: DataFrame, folds: int) -> DataFrame:
     """Deal rows round-robin to ``folds`` folds in the order of a seeded hash,
-    so every fold gets rows and the folds do not depend on partitioning."""
-    from pricetide.operators.ranking import row_number_within
-
+    so every fold gets rows and the folds do not depend on partitioning.
+    A tenth of each fold is marked ``validates``."""
     hashed = rows.withColumn("__fh", seeded_hash(FOLD_SEED, F.col("player_id"), F.col("pos")))
     ranked = row_number_within(hashed, [], [F.col("__fh").asc(), F.col("player_id").asc(), F.col("pos").asc()], "__fr")
-    return ranked.withColumn("fold", ((F.col("__fr") - 1) % folds).cast("int")).drop("__fh", "__fr")
+    place = F.col("__fr") - 1
+    return (
+        ranked.withColumn("fold", (place % folds).cast("int"))
+        .withColumn("validates", F.floor(place / folds) % 10 == 1)
+        .drop("__fh", "__fr")
+    )
+
+
+def estimator(cfg: TreeConfig, learning_rate: float, max_depth: int) -> GBTRegressor:
+    return GBTRegressor(
+        labelCol=LABEL, featuresCol="features", lossType="squared", featureSubsetStrategy=cfg.feature_fraction,
+        minInstancesPerNode=cfg.min_rows_per_leaf, seed=cfg.seed, stepSize=learning_rate, maxDepth=max_depth,
+        validationTol=cfg.least_gain,
+    )
+
+
+def boost(rows: DataFrame, cfg: TreeConfig, learning_rate: float, max_depth: int) -> GBTRegressionModel:
+    """Trees fitted on the rows that do not validate, as many as the others call for.
+
+    With too few rows for two leaves every tree is a constant, and those after the
+    first add nothing, so one tree is the whole model.
+    """
+    gbt = estimator(cfg, learning_rate, max_depth)
+    sizes = rows.agg(F.count_if("validates"), F.count_if(~F.col("validates"))).first()
+    if min(sizes) == 0 or sizes[1] < 2 * cfg.min_rows_per_leaf:
+        return gbt.setMaxIter(1).fit(rows)
+    return gbt.setMaxIter(cfg.trees).setValidationIndicatorCol("validates").fit(rows)
 
 
 def tune(train: DataFrame, cfg: TreeConfig):
     """Cross-validate every candidate; returns (best pipeline model, grid scores).
 
-    A dataset with fewer than two rows per fold cannot be cross-validated: the
-    first candidate is fitted and no candidate gets a score.
+    R2 is undefined on a fold without rows, with one label only or holding all rows;
+    such folds stay out of the mean. Where no fold is left, no candidate has a score
+    and the first is taken.
     """
-    if train.count() < 2 * cfg.folds:
-        lr, depth = cfg.learning_rates[0], cfg.max_depths[0]
-        scores = [{"learning_rate": float(a), "max_depth": int(b), "mean_r2": None}
-                  for a in cfg.learning_rates for b in cfg.max_depths]
-        scores[0]["chosen"] = True
-        return fit_candidate(train, cfg, lr, depth), scores
-    gbt = GBTRegressor(
-        labelCol=LABEL,
-        featuresCol="features",
-        lossType="squared",
-        maxIter=cfg.trees,
-        featureSubsetStrategy=cfg.feature_fraction,
-        minInstancesPerNode=cfg.min_rows_per_leaf,
-        seed=cfg.seed,
-    )
-    grid = ParamGridBuilder().addGrid(gbt.stepSize, cfg.learning_rates).addGrid(gbt.maxDepth, cfg.max_depths).build()
-    cv = CrossValidator(
-        estimator=gbt,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="r2"),
-        foldCol="fold",
-        numFolds=cfg.folds,
-        parallelism=cfg.parallelism,
-        seed=cfg.seed,
-    )
-    assembled = assembler().transform(with_folds(train, cfg.folds)).select("features", LABEL, "fold")
-    cv_model = cv.fit(assembled)
+    rows = assembler().transform(with_folds(train, cfg.folds)).select("features", LABEL, "fold", "validates").cache()
+    total = rows.count()
+    scored_folds = [
+        r["fold"] for r in rows.groupBy("fold").agg(
+            F.count(F.lit(1)).alias("n"), F.min(LABEL).alias("low"), F.max(LABEL).alias("high")
+        ).collect() if r["n"] < total and r["low"] < r["high"]
+    ]
+    evaluator = RegressionEvaluator(labelCol=LABEL, metricName="r2")
+
+    def r2(task) -> float:
+        (learning_rate, max_depth), fold = task
+        model = boost(rows.where(F.col("fold") != fold), cfg, learning_rate, max_depth)
+        return evaluator.evaluate(model.transform(rows.where(F.col("fold") == fold)))
+
+    grid = list(product(cfg.learning_rates, cfg.max_depths))
+    with ThreadPoolExecutor(max_workers=cfg.parallelism) as pool:
+        found = iter(list(pool.map(r2, product(grid, scored_folds))))
     scores = []
-    for params, metric in zip(grid, cv_model.avgMetrics):
+    for learning_rate, max_depth in grid:
+        values = [next(found) for _ in scored_folds]
         scores.append({
-            "learning_rate": float(params[gbt.stepSize]),
-            "max_depth": int(params[gbt.maxDepth]),
-            "mean_r2": float(metric),
+            "learning_rate": float(learning_rate),
+            "max_depth": int(max_depth),
+            "mean_r2": math.fsum(values) / len(values) if values else None,
         })
-    best = max(range(len(scores)), key=lambda i: (scores[i]["mean_r2"], -i))
-    scores[best]["chosen"] = True
-    model = PipelineModel(stages=[assembler(), cv_model.bestModel])
-    return model, scores
+    best = max(scores, key=lambda s: -math.inf if s["mean_r2"] is None else s["mean_r2"])
+    best["chosen"] = True
+    rows.unpersist()
+    return fit_candidate(train, cfg, best["learning_rate"], best["max_depth"]), scores
 
 
 def fit_candidate(train: DataFrame, cfg: TreeConfig, learning_rate: float, max_depth: int) -> PipelineModel:
-    gbt = GBTRegressor(
-        labelCol=LABEL, featuresCol="features", lossType="squared", maxIter=cfg.trees,
-        featureSubsetStrategy=cfg.feature_fraction, minInstancesPerNode=cfg.min_rows_per_leaf,
-        seed=cfg.seed, stepSize=learning_rate, maxDepth=max_depth,
-    )
-    return Pipeline(stages=[assembler(), gbt]).fit(train)
+    """One candidate fitted on all of ``train``, with the number of trees that validation finds."""
+    rows = assembler().transform(with_folds(train, cfg.folds)).select("features", LABEL, "validates").cache()
+    trees = boost(rows, cfg, learning_rate, max_depth).getNumTrees
+    every_row = estimator(cfg, learning_rate, max_depth).setMaxIter(trees).fit(rows)
+    rows.unpersist()
+    return PipelineModel(stages=[assembler(), every_row])
 
 
 def predict(model: PipelineModel, rows: DataFrame, out: str = "prediction") -> DataFrame:
@@ -142,16 +163,12 @@ def save_model(spark, model, path: str, meta: dict) -> None:
 def read_meta(spark, path: str) -> dict | None:
     try:
         row = spark.read.text(f"{path}/meta").first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return json.loads(row[0]) if row else None
 
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(f"{path}/model")
-
-
-def timed(fn, *args):
-    start = time.perf_counter()
-    out = fn(*args)
-    return out, time.perf_counter() - start
