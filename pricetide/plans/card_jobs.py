@@ -25,8 +25,8 @@ from pricetide.schemas import (
     PLATFORMS,
     STAT_COLUMNS,
 )
-from pricetide.session import broadcast_if_small, rewrite_table, work_root
-from pricetide.sources.tables import read_cards
+from pricetide.session import broadcast_if_small, rewrite_table, work_root, written_once
+from pricetide.sources.tables import files_version, read_cards
 
 NUMERIC_FEATURE_COLUMNS = FEATURE_TABLE_COLUMNS[4:]  # data_version through price_change
 
@@ -36,8 +36,15 @@ FEATURE_INPUTS = ["name", "data_version", "position", *ATTRIBUTE_COLUMNS, *STAT_
 
 
 def reduced_cards(spark: SparkSession, tables_dir: str, columns: list[str] | None = FEATURE_INPUTS) -> DataFrame:
-    """Cards reduced to one row per card, keeping ``columns`` (None keeps all)."""
-    return card_ops.reduce_cards(read_cards(spark, tables_dir), columns)
+    """Cards reduced to one row per card, keeping ``columns`` (None keeps all).
+
+    Choosing a card's row takes all its columns, so the reduced table is written once for
+    each version of the card table, and jobs read only the columns they need from it.
+    """
+    cards = read_cards(spark, tables_dir)
+    path = f"{work_root(spark, tables_dir)}/reduced_cards/{files_version(cards)}"
+    reduced = written_once(card_ops.reduce_cards(cards), path)
+    return reduced if columns is None else reduced.select(*CARD_KEY, *[c for c in reduced.columns if c in columns])
 
 
 def feature_card_rows(reduced: DataFrame, platform: str = "pc", dedup: bool = True, codes: DataFrame | None = None) -> DataFrame:
@@ -115,7 +122,7 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_root(spark, tables_dir)
     cards = read_cards(spark, tables_dir)
-    reduced = card_ops.reduce_cards(cards, FEATURE_INPUTS)
+    reduced = reduced_cards(spark, tables_dir)
     codes = _prepare_codes(spark, tables_dir, reduced)
     bad = card_ops.quarantine_cells(cards, ["pc"])
     bad.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/quarantine/features_pc")
@@ -415,7 +422,7 @@ def dataset_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cards = read_cards(spark, tables_dir)
     raw = cards.groupBy("dataset").agg(F.count(F.lit(1)).alias("card_rows"))
-    parsed = card_ops.reduce_cards(cards, ["pc_prices"]).select(
+    parsed = reduced_cards(spark, tables_dir, ["pc_prices"]).select(
         "dataset", card_ops.parse_history(F.col("pc_prices")).alias("h")
     )
     checks = parsed.groupBy("dataset").agg(
@@ -434,7 +441,7 @@ def dataset_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = f"{work_root(spark, tables_dir)}/status/datasets"
     out.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- market index

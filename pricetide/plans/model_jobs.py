@@ -24,9 +24,10 @@ from pricetide.operators.metrics import regression_metrics
 from pricetide.operators.ranking import row_number_within
 from pricetide.operators.report import REPORT_COLUMNS, card_summaries, decide, first_per_action, rank_report
 from pricetide.operators.splits import expanding_folds, holdout_roles
-from pricetide.plans.card_jobs import _prepare_codes, feature_card_rows, reduced_cards
+from pricetide.plans.card_jobs import _prepare_codes, dataset_status, feature_card_rows, reduced_cards
 from pricetide.schemas import FEATURE_TABLE_COLUMNS, LABEL
 from pricetide.session import checkpointed, rewrite_table, work_root
+from pricetide.sources.files import CSV_TEXT, write_csv
 
 DEFAULT_TREES = trees.TreeConfig()
 
@@ -43,10 +44,15 @@ def _each_dataset(datasets, fn):
 class ModelRun:
     """The training data of one input folder and the models fitted on it."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cfg: trees.TreeConfig = DEFAULT_TREES):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, cfg: trees.TreeConfig = DEFAULT_TREES, only: list[str] | None = None
+    ):
+        """``only`` names the datasets to take (all by default)."""
         self.spark, self.tables_dir, self.cfg = spark, tables_dir, cfg
         self.root = work_root(spark, tables_dir)
         self.reduced = reduced_cards(spark, tables_dir)
+        if only is not None:
+            self.reduced = self.reduced.where(F.col("dataset").isin(only))
         self.codes = _prepare_codes(spark, tables_dir, self.reduced)
         self.card_rows = feature_card_rows(self.reduced, codes=self.codes)
         feats = explode_features(self.card_rows)
@@ -213,22 +219,19 @@ def score_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved tree models and category encoders give the same results after reloading."""
     run = ModelRun(spark, tables_dir)
-    run.ensure_trees()
+    metas = run.ensure_trees()
     out = []
     fitted_codes = fit_category_codes(run.reduced)
     reloaded_codes = load_category_codes(spark, f"{run.root}/encoders/categories")
     for d in run.datasets:
-        model = trees.load_model(run.tree_path(d))
-        copy_path = f"{run.root}/models/roundtrip/{d}"
-        model.write().overwrite().save(copy_path)
-        from pyspark.ml import PipelineModel
-
-        again = PipelineModel.load(copy_path)
-        rows = run.rows(d, None).drop("h", "role")
-        a = trees.predict(model, rows, "__a").select("player_id", "pos", "__a")
-        b = trees.predict(again, rows, "__b").select("player_id", "pos", "__b")
-        diff = a.join(b, ["player_id", "pos"]).agg(
-            F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("__a") - F.col("__b"))).alias("max_abs_diff")
+        chosen = metas[d]["best_learning_rate"], metas[d]["best_max_depth"]
+        fitted = trees.fit_candidate(run.rows(d, "train"), run.cfg, *chosen)
+        path = f"{run.root}/models/roundtrip/{d}"
+        trees.save_model(spark, fitted, path, {"dataset": d})
+        before = trees.predict(fitted, run.rows(d), "__before")
+        both = trees.predict(trees.load_model(path), before, "__after")
+        diff = both.agg(
+            F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("__before") - F.col("__after"))).alias("max_abs_diff")
         )
         fc = fitted_codes.where(F.col("dataset") == d).alias("f")
         rc = reloaded_codes.where(F.col("dataset") == d).alias("r")
@@ -350,24 +353,21 @@ EXPORT_HEADERS = {
 }
 
 
-# Outer blanks belong to names and versions.
-KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write each dataset's report as headed CSV, replacing what is at ``path``.
+
+    Rows are range-partitioned by (dataset, rank) and sorted, so each dataset's part
+    files, read in name order, list its rows in rank order.
+    """
+    ordered = report.repartitionByRange("dataset", "rank").sortWithinPartitions("dataset", "rank")
+    write_csv(ordered.select("dataset", *EXPORT_HEADERS), path, {h: c for c, h in EXPORT_HEADERS.items()})
 
 
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each dataset's trade report as headed CSV in rank order.
-
-    Rows are range-partitioned by (dataset, rank) and sorted, so each
-    dataset's part files, read in name order, list its rows in rank order.
-    The export is replaced as a whole.
-    """
+    """Write each dataset's trade report as headed CSV in rank order and count its rows."""
     run = ModelRun(spark, tables_dir)
-    report = model_trade_report(run)
     path = f"{run.root}/exports/trade_report_csv"
-    ordered = report.repartitionByRange("dataset", "rank").sortWithinPartitions("dataset", "rank")
-    ordered.select("dataset", *[F.col(c).alias(h) for c, h in EXPORT_HEADERS.items()]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("dataset").options(header=True, escape='"', **KEEP_BLANKS).csv(path)
+    write_report_csv(model_trade_report(run), path)
     return read_export(spark, path).groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
 
 
@@ -377,9 +377,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         "`Current Price` double, `Average Price Change` double, `Tree Prediction` double, "
         "`Second Prediction` double, Action string"
     )
-    return spark.read.schema(schema + ", dataset string").options(
-        header=True, multiLine=True, escape='"', **KEEP_BLANKS
-    ).csv(path)
+    return spark.read.schema(schema + ", dataset string").options(**CSV_TEXT).csv(path)
 
 
 def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,21 +386,12 @@ def run_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns one row per dataset with its status and the rows it reported.
     """
-    from pricetide.plans.card_jobs import build_features, dataset_status
-
     status = dataset_status(spark, tables_dir)
-    build_features(spark, tables_dir)
-    run = ModelRun(spark, tables_dir)
-    ok = [r["dataset"] for r in status.where(F.col("status") == "ok").select("dataset").collect()]
-    run.datasets = [d for d in run.datasets if d in ok]
-    if run.datasets:
-        report = model_trade_report(run)
-        path = f"{run.root}/reports/run_all"
-        counts = rewrite_table(report, path).where(F.col("dataset").isin(run.datasets)).groupBy("dataset").agg(
-            F.count(F.lit(1)).cast("bigint").alias("report_rows")
-        )
-    else:
-        counts = spark.createDataFrame([], "dataset string, report_rows bigint")
+    passed = [r["dataset"] for r in status.where(F.col("status") == "ok").select("dataset").collect()]
+    run = ModelRun(spark, tables_dir, only=passed)
+    rewrite_table(explode_features(run.card_rows), f"{run.root}/features/run_all")
+    report = rewrite_table(model_trade_report(run), f"{run.root}/reports/run_all")
+    counts = report.groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("report_rows"))
     return status.join(counts, "dataset", "left").select(
         "dataset", "status", "card_rows", "malformed_rows", "priced_cards",
         F.coalesce("report_rows", F.lit(0)).cast("bigint").alias("report_rows"),

@@ -2,7 +2,9 @@
 
 Each job reads the update files of the input folder as a stream, processes
 every file available, stops, and returns its table as it stands afterwards.
-Run again when new files have landed, it continues from its checkpoint.
+Run again when new files have landed, it continues from its checkpoint. What is
+derived from the card table belongs to one version of it: a changed card table
+starts anew and takes all update files again, so they must stay in the folder.
 """
 
 from __future__ import annotations
@@ -10,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.cards import price_points, reduce_cards
+from pricetide.operators.cards import price_points
 from pricetide.operators.encoding import fit_category_codes
 from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import REPORT_COLUMNS, baseline_report
 from pricetide.operators.updates import merge_parts
+from pricetide.plans.card_jobs import reduced_cards
 from pricetide.schemas import CARD_KEY, HISTORY_COLUMN, PRICE_UPDATES_SCHEMA, UPDATE_COLUMN
-from pricetide.session import work_root
-from pricetide.sources.tables import read_cards
+from pricetide.session import rewrite_table, work_root
+from pricetide.sources.tables import files_version, read_cards
 from pricetide.streaming.updates import (
     UPDATE_FILE_PATTERN,
     BatchLog,
@@ -33,6 +36,10 @@ def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_source(spark, f"{tables_dir.rstrip('/')}/{UPDATE_FILE_PATTERN}")
 
 
+def _state_folder(spark: SparkSession, tables_dir: str, job: str, cards: DataFrame) -> str:
+    return f"{work_root(spark, tables_dir)}/streams/{job}/{files_version(cards)}"
+
+
 def _merged(cards: DataFrame, state: DataFrame) -> DataFrame:
     return merge_parts(cards, state)
 
@@ -43,15 +50,17 @@ def stream_upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     After every micro-batch the current card table is rewritten, and the batch
     files it applied are recorded.
     """
-    root = f"{work_root(spark, tables_dir)}/streams/upsert"
     cards = read_cards(spark, tables_dir)
+    root = _state_folder(spark, tables_dir, "upsert", cards)
     empty = spark.createDataFrame([], PRICE_UPDATES_SCHEMA)
     log = CardLog(spark, f"{root}/card_log")
     applied = BatchLog(spark, f"{root}/applied_files")
 
-    def publish():
-        current = _merged(cards, log.state(empty)).drop("__old_pc", "__known")
-        current.write.mode("overwrite").partitionBy("dataset").parquet(f"{root}/current")
+    def current() -> DataFrame:
+        return _merged(cards, log.state(empty)).select(*cards.columns, "last_scraped_at")
+
+    def publish() -> None:
+        rewrite_table(current(), f"{root}/current")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -68,7 +77,8 @@ def stream_upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
     if read_or_none(spark, f"{root}/current") is None:
         publish()
-    return spark.read.parquet(f"{root}/current").select(*cards.columns, "last_scraped_at")
+    schema = current().schema
+    return spark.read.schema(schema).parquet(f"{root}/current").select(*schema.names)
 
 
 def stream_update_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +121,8 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     histories over all batches so far; a card's points are those of the last
     batch that touched it, or of the card table when none did.
     """
-    root = f"{work_root(spark, tables_dir)}/streams/points"
     cards = read_cards(spark, tables_dir)
+    root = _state_folder(spark, tables_dir, "points", cards)
     empty = spark.createDataFrame([], PRICE_UPDATES_SCHEMA)
     log = CardLog(spark, f"{root}/card_log")
     points_log = BatchLog(spark, f"{root}/point_changes")
@@ -130,7 +140,7 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch.unpersist()
 
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
-    base = price_points(reduce_cards(cards, list(HISTORY_COLUMN.values())))
+    base = price_points(reduced_cards(spark, tables_dir, list(HISTORY_COLUMN.values())))
     changed = keys_log.read()
     if changed is None:
         return base
@@ -144,20 +154,22 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the ranked trade report current as update files stream in,
     rewriting only the datasets whose cards changed in a micro-batch."""
-    root = f"{work_root(spark, tables_dir)}/streams/report"
     cards = read_cards(spark, tables_dir)
+    root = _state_folder(spark, tables_dir, "report", cards)
     empty = spark.createDataFrame([], PRICE_UPDATES_SCHEMA)
     log = CardLog(spark, f"{root}/card_log")
     path = f"{root}/report"
 
-    def write_report(datasets: DataFrame | None) -> None:
+    def report_of(datasets: DataFrame | None) -> DataFrame:
         base, state = cards, log.state(empty)
         if datasets is not None:
             base = base.join(datasets, "dataset", "left_semi")
             state = state.join(datasets, "dataset", "left_semi")
         merged = _merged(base, state).drop("last_scraped_at", "__old_pc", "__known")
-        report = baseline_report(card_feature_rows(merged, fit_category_codes(merged), "pc"))
-        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path)
+        return baseline_report(card_feature_rows(merged, fit_category_codes(merged), "pc"))
+
+    def write_report(datasets: DataFrame | None) -> None:
+        report_of(datasets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         log.add(batch, batch_id)
@@ -168,4 +180,4 @@ def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     if read_or_none(spark, path) is None:
         write_report(None)
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    return spark.read.schema(report_of(None).schema).parquet(path).select(*REPORT_COLUMNS)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.history import parse_history
-from pricetide.operators.cards import price_points, reduce_cards
+from pricetide.operators.cards import price_points
 from pricetide.operators.encoding import fit_category_codes
 from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import baseline_report
 from pricetide.operators import updates as ops
+from pricetide.plans.card_jobs import reduced_cards
 from pricetide.schemas import CARD_KEY
 from pricetide.session import rewrite_table, work_root
 from pricetide.sources.tables import read_cards, read_price_updates
@@ -125,8 +126,7 @@ def late_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def update_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well updates cover each dataset's cards and how many rows are unmatched."""
-    reduced = reduce_cards(read_cards(spark, tables_dir))
-    return ops.coverage(reduced, read_price_updates(spark, tables_dir))
+    return ops.coverage(reduced_cards(spark, tables_dir, None), read_price_updates(spark, tables_dir))
 
 
 def update_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,6 +87,18 @@ def rewrite_table(df: DataFrame, path: str, partitions: Sequence[str] = ("datase
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, written from ``df`` unless a complete one is there already.
+
+    ``path`` must name the version of the input, so that it never holds old rows.
+    """
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)

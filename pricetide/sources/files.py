@@ -2,16 +2,19 @@
 series TSVs.
 
 Card databases arrive as one CSV per database, with human-readable headers;
-the file stem names the dataset. The readers map the headers to the column
-names used throughout the library, cast each column to its type and drop a
-header line repeated as data. Columns not listed pass through under a
-snake_case name.
+the file stem names the dataset. A folder of part files stands for a file too,
+named ``<dataset>.csv`` or, as Spark writes it, ``dataset=<dataset>``. The readers
+map the headers to the column names used throughout the library, cast each column
+to its type and drop a header line repeated as data. Empty cells are null; other
+text is kept as written, outer blanks and line breaks included. Columns not listed
+pass through under a snake_case name.
 """
 
 from __future__ import annotations
 
 import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +60,14 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
 
-def _file_stem() -> F.Column:
-    return F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
+# Text is quoted with doubled quotes, so it may hold any character; outer blanks belong to it.
+CSV_TEXT = {
+    "header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.options(**CSV_TEXT).csv(path)
 
 
 def _typed(df: DataFrame, mapping: dict, schema, *extra) -> DataFrame:
@@ -67,27 +76,48 @@ def _typed(df: DataFrame, mapping: dict, schema, *extra) -> DataFrame:
     cols = []
     for c in df.columns:
         name = mapping.get(c, snake_case(c))
-        col = F.col(f"`{c}`")
+        col = F.nullif(F.col(f"`{c}`").cast("string"), F.lit(""))
         if name in types and types[name].typeName() != "string":
             col = F.trim(col).try_cast(types[name])
         cols.append(col.alias(name))
     return df.select(*cols, *extra)
 
 
-def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Card CSVs (a file, folder or glob); ``dataset`` is each file's stem.
+def card_files(spark: SparkSession, path: str) -> list[str]:
+    """Every card CSV of a file, folder or glob; a folder of part files counts as one."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    folder = F.regexp_extract("path", r"^(.*/(?:dataset=[^/]*|[^/]*\.csv))/[^/]+$", 1)
+    return sorted(r[0] for r in found.select(F.coalesce(F.nullif(folder, F.lit("")), "path")).distinct().collect())
+
+
+def dataset_of(file: str) -> str | None:
+    name = file.rstrip("/").rsplit("/", 1)[-1]
+    if name.startswith("dataset="):
+        name = unquote(name.removeprefix("dataset="))
+        return None if name == "__HIVE_DEFAULT_PARTITION__" else name
+    return re.sub(r"\.[^.]*$", "", name)
+
+
+def has_card_ids(spark: SparkSession, file: str) -> bool:
+    """Whether the file's header names the card id, without which it holds no cards."""
+    return "Player ID" in _read_text(spark, file).columns
+
 
-    Each file is one database and is read by its own header, so columns may come in any order.
+def read_card_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Card CSVs of a file, folder or glob, or a list from ``card_files``.
+
+    Each file is one database, named by its stem, and is read by its own header, so
+    columns may come in any order. No files give an empty table.
     """
-    files = sorted(r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect())
-    parts = [_read_card_file(spark, f) for f in files]
+    files = card_files(spark, path) if isinstance(path, str) else path
+    parts = [_read_card_file(spark, f) for f in files] or [spark.createDataFrame([], CARDS_SCHEMA)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _read_card_file(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    raw = _read_text(spark, path)
     raw = raw.where(~F.col("`Player ID`").eqNullSafe(F.lit("Player ID")))
-    typed = _typed(raw, CARD_HEADERS, CARDS_SCHEMA, _file_stem().alias("dataset"))
+    typed = _typed(raw, CARD_HEADERS, CARDS_SCHEMA, F.lit(dataset_of(path)).cast("string").alias("dataset"))
     known = [f.name for f in CARDS_SCHEMA.fields]
     for name in known:
         if name not in typed.columns:
@@ -95,17 +125,34 @@ def _read_card_file(spark: SparkSession, path: str) -> DataFrame:
     return typed.select(*known, *[c for c in typed.columns if c not in known])
 
 
-def read_update_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Price-update CSVs of one dataset; ``batch_file`` is each file's name and
-    ``loaded_at`` its modification time, also taken as the scrape time when the
-    file carries none."""
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+def write_csv(df: DataFrame, path: str, headers: dict[str, str], by: str = "dataset") -> None:
+    """Write ``df`` as headed CSV, one folder of files for each value of ``by``.
+
+    ``headers`` maps file headers to columns; other columns keep their names. Everything
+    at ``path`` is replaced.
+    """
+    header_of = {column: header for header, column in headers.items()}
+    named = df.select(*[F.col(c).alias(header_of.get(c, c)) for c in df.columns])
+    named.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).options(
+        quoteAll=True, **CSV_TEXT
+    ).csv(path)
+
+
+def read_update_csv(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
+    """Price-update CSVs, of ``dataset`` unless they have a column of that name.
+
+    What a file does not carry is taken from the file itself: ``batch_file`` is its
+    name and ``loaded_at`` its modification time, also taken as the scrape time.
+    """
+    raw = _read_text(spark, path)
     raw = raw.where(~F.col("`Player ID`").eqNullSafe(F.lit("Player ID")))
+    of_file = {
+        "batch_file": F.col("_metadata.file_name"),
+        "loaded_at": F.col("_metadata.file_modification_time"),
+        "dataset": F.lit(dataset),
+    }
     typed = _typed(
-        raw, UPDATE_HEADERS, PRICE_UPDATES_SCHEMA,
-        F.col("_metadata.file_name").alias("batch_file"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        F.lit(dataset).alias("dataset"),
+        raw, UPDATE_HEADERS, PRICE_UPDATES_SCHEMA, *[v.alias(k) for k, v in of_file.items() if k not in raw.columns]
     )
     if "scraped_at" not in typed.columns:
         typed = typed.withColumn("scraped_at", F.col("loaded_at"))

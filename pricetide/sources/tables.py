@@ -7,6 +7,7 @@ inferred type fails loudly instead of changing the meaning of a column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.schemas import CARDS_SCHEMA, PRICE_UPDATES_SCHEMA, SERIES_LINES_SCHEMA
 
@@ -33,3 +34,12 @@ def read_series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Any other table of the folder, with the schema stored in its files."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def files_version(table: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files behind ``table``; it reads no column."""
+    files = table.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    digest = files.agg(F.bit_xor(F.xxhash64(*files.columns)).alias("d")).select(F.hex("d")).first()[0]
+    return digest or "empty"
