@@ -9,9 +9,10 @@ epochs for all documents, the remaining fraction for a seeded sample of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.exprs import let
 from pricetide.session import checkpointed
 
 # Places along a source's seeded order at which its sample can end.
@@ -55,6 +56,57 @@ def water_fill(sources: DataFrame, budget: float | None = None, max_epochs: floa
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)))
 
 
+def filled(bins: Column, room: Column, reserved: Column) -> Column:
+    """Bins taken in their order, each if it fits what is left of ``room``; ``reserved`` is passed over.
+
+    Returns cut (the last bin before the first that does not fit), missed (that first one),
+    later (the bins taken after it), start_gap and gap (what the bins up to the cut and all
+    taken ones leave).
+    """
+    none = F.lit(None).cast("struct<bin:int,bin_size:bigint>")
+
+    def state(cut, missed, later, start_gap, gap) -> Column:
+        return F.struct(
+            cut.alias("cut"), missed.alias("missed"), later.alias("later"), start_gap.alias("start_gap"), gap.alias("gap")
+        )
+
+    def take(held: Column, b: Column) -> Column:
+        cut, missed, later, start_gap, gap = (held[k] for k in ("cut", "missed", "later", "start_gap", "gap"))
+        left = gap - b["bin_size"]
+        return (
+            F.when(b["bin"].eqNullSafe(reserved), held)
+            .when((left >= 0) & missed.isNull(), state(b["bin"], missed, later, left, left))
+            .when(left >= 0, state(cut, missed, F.array_append(later, b["bin"]), start_gap, left))
+            .when(missed.isNull(), state(cut, b, later, start_gap, gap))
+            .otherwise(held)
+        )
+
+    return F.aggregate(bins, state(F.lit(-1), none, F.array().cast("array<int>"), room, room), take)
+
+
+def picks(bins: Column, wanted: Column) -> Column:
+    """Samples of a source to choose from, as an array of (cut, later, gap).
+
+    The start of the order; the start and later bins that still fit; and the same with
+    the bin that ended the start taken first.
+    """
+    def pick(cut: Column, later: Column, gap: Column) -> Column:
+        return F.struct(cut.alias("cut"), later.alias("later"), gap.alias("gap"))
+
+    def of_first(first: Column) -> Column:
+        missed = first["missed"]
+        plain = F.array(
+            pick(first["cut"], F.array().cast("array<int>"), first["start_gap"]), pick(first["cut"], first["later"], first["gap"])
+        )
+        other = let(
+            filled(bins, wanted - missed["bin_size"], missed["bin"]),
+            lambda f: F.array(pick(f["cut"], F.array_append(f["later"], missed["bin"]), f["gap"])),
+        )
+        return F.when(missed["bin_size"] <= wanted, F.concat(plain, other)).otherwise(plain)
+
+    return let(filled(bins, wanted, F.lit(None).cast("int")), of_first)
+
+
 def mix(
     documents: DataFrame,
     weights: DataFrame | tuple[float, ...],
@@ -72,7 +124,9 @@ def mix(
     Documents of a source are ordered by a seeded hash of their id. The sample
     for the fractional epoch is the start of that order, cut where its size
     would pass the fraction, plus the one later document that best fills the
-    gap, if it brings the source nearer to its target. The order is summed per
+    gap, if it brings the source nearer to its target. Where a long document
+    ends the start early, later ones that still fit are taken before the gap is
+    closed, or the long one is taken first, if that brings the source nearer. The order is summed per
     bin of the hash, so a source of any size never meets in one task. Null is a
     source of its own. Rows repeating a doc_id are taken or left together.
     Empty documents change no total. Reruns give the same mix.
@@ -95,35 +149,45 @@ def mix(
     near = F.when(F.abs(epochs - F.round(epochs)) < 1e-9, F.round(epochs)).otherwise(epochs)
     targets = targets.withColumn("whole", F.floor(near)).withColumn("wanted", (near - F.floor(near)) * F.col("source_size"))
 
-    upto = F.sum("bin_size").over(Window.partitionBy("source").orderBy("bin"))
-    running = bins.withColumn("upto", upto).alias("b")
-    cuts = (
+    order = F.sort_array(F.collect_list(F.when(F.col("bin_size") > 0, F.struct("bin", "bin_size"))))
+    orders = bins.groupBy("source").agg(order.alias("order"))
+    cuts = checkpointed(
         targets.alias("t")
-        .join(running, F.col("t.source").eqNullSafe(F.col("b.source")) & (F.col("b.upto") <= F.col("t.wanted")), "left")
-        .groupBy("t.source", "source_size", "target", "whole", "wanted")
-        .agg(F.coalesce(F.max("b.bin"), F.lit(-1)).alias("cut"), F.coalesce(F.max("b.upto"), F.lit(0)).alias("filled"))
-        .withColumn("gap", F.col("wanted") - F.col("filled"))
-        .drop("wanted", "filled")
+        .join(orders.alias("o"), F.col("t.source").eqNullSafe(F.col("o.source")))
+        .select("t.source", "source_size", "target", "whole", picks(F.col("order"), F.col("wanted")).alias("picks"))
     )
-    cuts = checkpointed(cuts)
     placed = (
         rows.alias("r")
         .join(cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
-        .select("doc_id", "r.source", "size", "bin", "source_size", "target", "whole", "cut", "gap")
+        .select("doc_id", "r.source", "size", "bin", "picks")
     )
-    miss = F.abs(F.col("size") - F.col("gap"))
-    closing = (
-        placed.filter((F.col("bin") > F.col("cut")) & (miss < F.col("gap")))
-        .groupBy("source")
-        .agg(F.min(F.struct(miss.alias("miss"), F.col("doc_id").alias("closing_id"))).alias("best"))
-        .select("source", "best.closing_id")
+
+    def taken(pick: Column) -> Column:
+        return (F.col("bin") <= pick["cut"]) | F.array_contains(pick["later"], F.col("bin"))
+
+    def closing(k: int) -> Column:
+        """The miss of a pick and the document that closes its gap best, if one brings it nearer."""
+        pick = F.get("picks", F.lit(k))
+        miss = F.abs(F.col("size") - pick["gap"])
+        closes = ~taken(pick) & (miss < pick["gap"])
+        found = F.struct(
+            F.when(closes, miss).otherwise(pick["gap"]).alias("miss"), F.lit(k).alias("k"),
+            F.when(closes, F.col("doc_id")).alias("closing_id"),
+        )
+        return F.min(F.when(pick.isNotNull(), found))
+
+    best = placed.groupBy("source").agg(F.least(*[closing(k) for k in range(3)]).alias("best")).select("source", "best.*")
+    chosen = (
+        cuts.alias("c")
+        .join(best.alias("k"), F.col("c.source").eqNullSafe(F.col("k.source")))
+        .select("c.source", "source_size", "target", "whole", F.get("picks", "k.k").alias("pick"), "closing_id")
     )
-    sampled = (F.col("bin") <= F.col("cut")) | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False))
+    sampled = taken(F.col("pick")) | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False))
     return (
-        placed.alias("p")
-        .join(closing.alias("k"), F.col("p.source").eqNullSafe(F.col("k.source")), "left")
+        rows.alias("r")
+        .join(chosen.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
         .select(
-            "doc_id", "p.source", "size", "source_size", "target",
+            "doc_id", "r.source", "size", "source_size", "target",
             (F.col("whole") + sampled.cast("int")).cast("int").alias("repeats"),
         )
     )

@@ -48,6 +48,17 @@ def test_targets_and_taken_words(table, prose):
     assert sorted(mixing.mix(sized(docs), (5.0, 2.0, 1.0)).collect(), key=str) == sorted(rows, key=str)
 
 
+def test_long_documents_leave_no_gap(spark):
+    # Each source has one document of nearly half its size, early in the order of some of them.
+    rows = [(100 * s + k, f"s{s:02}", 900 if k == 0 else 20 + k % 5) for s in range(20) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken, target = Counter(), {}
+    for r in mixing.mix(docs, (5.0, 2.0, 1.0)).collect():
+        taken[r.source] += r["size"] * r.repeats
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 12 for s in target)
+
+
 def test_mix_of_odd_and_empty_tables(odd):
     assert mixing.mix(sized(odd), (5.0, 2.0, 1.0)).count() == odd.count()
     assert mixing.mix(sized(odd.limit(0)), (5.0, 2.0, 1.0)).count() == 0
