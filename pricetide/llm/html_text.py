@@ -2,8 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, lowered by the
 share of characters and tags that belong to links. The block whose child blocks
-have the largest sum of densities holds the article. Blocks beside its path to
-the body belong to it too if they reach the lowest density on that path.
+have the largest sum of densities lies in the article. All that its nearest
+article or main element holds belongs to the article. Outside of that, blocks
+beside the path to the body belong to it if they reach the lowest density on
+that path.
 """
 
 from __future__ import annotations
@@ -120,9 +122,10 @@ def measure(nodes: list[Node]) -> None:
 def article_root(nodes: list[Node]) -> Node:
     """The element to read, with the siblings that are too thin for the article dropped.
 
-    The block whose child blocks have the largest sum of densities is the article.
-    The lowest density on its path to the body is the threshold that other blocks
-    beside that path must reach; headings always stay.
+    The block whose child blocks have the largest sum of densities is the article, or a
+    part of the article or main element around it, which stays whole. The lowest density
+    on the path to the body is the threshold that other blocks beside that path must
+    reach; headings always stay.
     """
     live = [n for n in nodes if n.name in BLOCKS and not n.dropped and n.chars]
     if not live:
@@ -132,7 +135,8 @@ def article_root(nodes: list[Node]) -> Node:
     while path[-1].parent and path[-1].name != "body":
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    for inner, above in zip(path, path[1:]):
+    whole = next((k for k, n in enumerate(path) if n.name in ("article", "main")), 0)
+    for inner, above in zip(path[whole:], path[whole + 1 :]):
         for c in above.children:
             if isinstance(c, Node) and c is not inner and c.density < threshold and not HEADING.match(c.name):
                 c.dropped = True

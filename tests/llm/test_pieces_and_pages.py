@@ -65,3 +65,13 @@ def test_article_is_all_that_is_left_of_a_page(spark):
     assert got[1].text == ARTICLE and got[1].n_chars == len(ARTICLE)
     assert [got[k].text for k in (2, 3, 4, 5)] == ["", "", "plain text", ""]
     assert html_text.extract(df.limit(0)).count() == 0
+
+
+def test_short_parts_of_an_article_stay():
+    long, short = "<p>" + "word " * 40 + "</p>", "short " * 25
+    parts = ["<h2>Next</h2>", f"<section><p>{short}</p></section>", "<ul><li>One</li><li>Two</li></ul>",
+             "<blockquote>Quoted</blockquote>", "<table><tr><td>Cell</td></tr></table>", "<div><p>End</p></div>"]
+    for name in ("article", "main"):
+        page = f"<body><div>Menu</div><{name}><h1>Title</h1><section>{long * 3}</section>{''.join(parts)}</{name}></body>"
+        assert html_text.main_text(page).split("\n") == [
+            "Title", *[("word " * 40).strip()] * 3, "Next", short.strip(), "One", "Two", "Quoted", "Cell", "End"]
