@@ -23,6 +23,8 @@ BOILERPLATE = (
     r"|subscribe to our newsletter|click here to|share this (article|page)|sign in to|skip to (main )?content)\b"
 )
 
+STRETCH = 100  # words among which distinct ones are counted, as their share falls with the length of any text
+
 NOTICE_WORDS = 60  # a longer line is text, even if it mentions one of these
 
 # A document stays if at least this share of its characters survives the line rules.
@@ -32,13 +34,20 @@ WINDOW = 8  # words in a window when looking for repeated passages
 _PLACE_BITS = 24  # places of words in a text; the rest of a packed number is hash
 
 
+def distinct_by_stretch(parts: Column) -> Column:
+    """Distinct words of every stretch of ``STRETCH`` words, summed over the stretches."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda total, at: total + F.size(F.array_distinct(F.slice(parts, at, STRETCH))))
+
+
 def line_fails(line: Column) -> Column:
     """True for a line of words that breaks a rule; false for a blank one.
 
     Punctuation: symbols make up a tenth of the line or more, or there are more
     exclamation and question marks than a third of the words. Navigation: at
     least two separators (``|``, ``»``, ``>``), one for every four words or more; or
-    one word fills half of a line of ten or more. Boilerplate: a known notice.
+    in a line of ten words or more, at most a quarter are distinct within their
+    stretch of ``STRETCH`` words. Boilerplate: a known notice.
     """
     def judged(found: Column) -> Column:
         parts, marks = found["parts"], found["marks"]
@@ -47,7 +56,8 @@ def line_fails(line: Column) -> Column:
         shouting = count_of(marks, "!?") * 3 > n
         separators = count_of(marks, "|»>")
         menu = (separators >= 2) & (separators * 4 >= n)
-        monotone = (n >= 10) & (F.size(F.array_distinct(parts)) * 4 <= n)
+        # Stretches hold no fewer distinct words than the line, so most lines need no look at them.
+        monotone = (n >= 10) & (F.size(F.array_distinct(parts)) * 4 <= n) & (distinct_by_stretch(parts) * 4 <= n)
         notice = (n <= NOTICE_WORDS) & line.rlike(BOILERPLATE)
         return (n > 0) & (((n > 2) & (symbols | shouting)) | menu | monotone | notice)
 
