@@ -242,14 +242,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     reachable over links, itself included) and kept (doc_id = component_id).
     Documents are linked if their sets have at least ``percent`` % of their union in
     common. A null or blank text has no shingles and is linked with nothing. Rows
-    that repeat a doc_id count as versions of one document and share its component.
+    that repeat a doc_id count as versions of one document and share its component. A
+    row without a doc_id links nothing and is not kept; its component_id is that of the
+    documents with an equal set, or null if there are none.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = checkpointed(
         texts.select("doc_id", shingles(F.col("text"), shingle_words).alias("shingles")).mapInArrow(_signatures, _SIGNATURE)
     )
     prints = ["n_shingles", "print_a", "print_b"]
-    classes = rows.filter("n_shingles > 0").groupBy(*prints).agg(F.min(F.struct("doc_id", "bands")).alias("c"))
+    classes = rows.filter("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(F.min(F.struct("doc_id", "bands")).alias("c"))
     members = classes.select(F.explode("c.bands").alias("band"), F.col("c.doc_id").alias("id"))
     shared = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     members = checkpointed(members.join(shared.select("band"), "band"))
@@ -264,7 +266,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     ids_of = classes.select(*prints, F.col("c.doc_id").alias("class_id"))
     placed = rows.select("doc_id", *prints).join(ids_of, prints, "left").join(labels, "class_id", "left")
     own = F.coalesce("label", "class_id", "doc_id")
-    return placed.select("doc_id", "n_shingles", own.alias("component_id"), (F.col("doc_id") == own).alias("kept"))
+    kept = F.coalesce(F.col("doc_id") == own, F.lit(False))
+    return placed.select("doc_id", "n_shingles", own.alias("component_id"), kept.alias("kept"))
 
 
 def deduplicated(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

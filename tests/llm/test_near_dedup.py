@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pricetide.llm import near_dedup
 
@@ -55,3 +56,12 @@ def test_one_document_of_a_group_stays_with_its_columns(table, odd):
     assert near_dedup.deduplicated(odd.limit(0)).count() == 0
     # Rows that repeat an id are one document.
     assert near_dedup.near_duplicates(table(["a b c", "a b c", "d e f"], ids=[1, 1, 1])).count() == 3
+
+
+def test_copies_without_an_id_leave_the_others_linked(table, prose):
+    texts = [prose(1)] * 5 + [prose(2), prose(3), None]
+    docs = table(texts, ids=[4, None, 2, 3, None, 5, None, None])
+    got = near_dedup.near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
+    assert Counter(map(tuple, got)) == Counter(
+        {(2, 2, True): 1, (3, 2, False): 1, (4, 2, False): 1, (5, 5, True): 1, (None, 2, False): 2, (None, None, False): 2})
+    assert sorted(r.doc_id for r in near_dedup.deduplicated(docs).collect()) == [2, 5]
