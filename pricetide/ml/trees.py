@@ -5,8 +5,9 @@ by mean R2 over k folds of the training rows, the best is refitted on all of
 them, saved, reloaded and evaluated on the held-out rows. Folds are dealt in the
 order of a seeded hash of the row key, so they do not depend on partitioning.
 
-Boosting may take thousands of trees and stops once a tenth of the training rows,
-kept aside, shows no further gain.
+A model may have thousands of trees. Their number is the one that forecasts a
+tenth of the training rows, kept aside, best; fitting goes on until doubling the
+trees brings no gain there.
 
 Fitting runs on the cluster (MLlib aggregates tree statistics on executors);
 only the dataset names, the grid scores and the models reach the driver.
@@ -22,7 +23,6 @@ from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -33,29 +33,28 @@ from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import LABEL, MODEL_FEATURES
 
 FOLD_SEED = 11
+FIRST_TREES = 100  # fitted before the number of trees starts to double
 
 
 @dataclass
 class TreeConfig:
     """Search space and tree settings.
 
-    ``trees`` is the most that a model may have; boosting stops earlier when a tree
-    lowers the validation error by less than ``least_gain`` of it.
+    ``trees`` is the most that a model may have.
     """
 
     learning_rates: list = field(default_factory=lambda: [0.1, 0.01, 0.02])
     max_depths: list = field(default_factory=lambda: [5, 8, 16, 30])
     folds: int = 5
     trees: int = 3000
-    least_gain: float = 0.001
     feature_fraction: str = "0.3"
     min_rows_per_leaf: int = 412
     seed: int = 42
     parallelism: int = 8
 
     def key(self) -> str:
-        # The rules that are not settings: how folds are dealt and when boosting stops.
-        return json.dumps({**asdict(self), "rules": "round-robin, validated"}, sort_keys=True)
+        # The rules that are not settings: how folds are dealt and how many trees are kept.
+        return json.dumps({**asdict(self), "rules": "round-robin, best of doublings"}, sort_keys=True)
 
 
 def assembler() -> VectorAssembler:
@@ -80,21 +79,30 @@ def estimator(cfg: TreeConfig, learning_rate: float, max_depth: int) -> GBTRegre
     return GBTRegressor(
         labelCol=LABEL, featuresCol="features", lossType="squared", featureSubsetStrategy=cfg.feature_fraction,
         minInstancesPerNode=cfg.min_rows_per_leaf, seed=cfg.seed, stepSize=learning_rate, maxDepth=max_depth,
-        validationTol=cfg.least_gain,
     )
 
 
-def boost(rows: DataFrame, cfg: TreeConfig, learning_rate: float, max_depth: int) -> GBTRegressionModel:
-    """Trees fitted on the rows that do not validate, as many as the others call for.
+def boost(rows: DataFrame, cfg: TreeConfig, learning_rate: float, max_depth: int) -> tuple[GBTRegressionModel, int]:
+    """Trees fitted on the rows that do not validate, and how many of them, from the first on,
+    forecast the other rows best.
 
-    With too few rows for two leaves every tree is a constant, and those after the
+    One tree may gain next to nothing where hundreds gain much, so the gain is judged over
+    whole doublings. With too few rows for two leaves every tree is a constant, and those after the
     first add nothing, so one tree is the whole model.
     """
     gbt = estimator(cfg, learning_rate, max_depth)
     sizes = rows.agg(F.count_if("validates"), F.count_if(~F.col("validates"))).first()
     if min(sizes) == 0 or sizes[1] < 2 * cfg.min_rows_per_leaf:
-        return gbt.setMaxIter(1).fit(rows)
-    return gbt.setMaxIter(cfg.trees).setValidationIndicatorCol("validates").fit(rows)
+        return gbt.setMaxIter(1).fit(rows), 1
+    fitted, kept_aside = rows.where(~F.col("validates")), rows.where("validates")
+    before, trees = 0, min(FIRST_TREES, cfg.trees)
+    while True:
+        model = gbt.setMaxIter(trees).fit(fitted)
+        errors = model.evaluateEachIteration(kept_aside, "squared")
+        best = errors.index(min(errors)) + 1
+        if best <= before or trees == cfg.trees:
+            return model, best
+        before, trees = trees, min(2 * trees, cfg.trees)
 
 
 def tune(train: DataFrame, cfg: TreeConfig):
@@ -106,24 +114,25 @@ def tune(train: DataFrame, cfg: TreeConfig):
     """
     rows = assembler().transform(with_folds(train, cfg.folds)).select("features", LABEL, "fold", "validates").cache()
     total = rows.count()
-    scored_folds = [
-        r["fold"] for r in rows.groupBy("fold").agg(
-            F.count(F.lit(1)).alias("n"), F.min(LABEL).alias("low"), F.max(LABEL).alias("high")
+    variances = {
+        r["fold"]: r["variance"] for r in rows.groupBy("fold").agg(
+            F.count(F.lit(1)).alias("n"), F.min(LABEL).alias("low"), F.max(LABEL).alias("high"),
+            F.var_pop(LABEL).alias("variance"),
         ).collect() if r["n"] < total and r["low"] < r["high"]
-    ]
-    evaluator = RegressionEvaluator(labelCol=LABEL, metricName="r2")
+    }
 
     def r2(task) -> float:
         (learning_rate, max_depth), fold = task
-        model = boost(rows.where(F.col("fold") != fold), cfg, learning_rate, max_depth)
-        return evaluator.evaluate(model.transform(rows.where(F.col("fold") == fold)))
+        model, trees = boost(rows.where(F.col("fold") != fold), cfg, learning_rate, max_depth)
+        errors = model.evaluateEachIteration(rows.where(F.col("fold") == fold), "squared")
+        return 1 - errors[trees - 1] / variances[fold]
 
     grid = list(product(cfg.learning_rates, cfg.max_depths))
     with ThreadPoolExecutor(max_workers=cfg.parallelism) as pool:
-        found = iter(list(pool.map(r2, product(grid, scored_folds))))
+        found = iter(list(pool.map(r2, product(grid, variances))))
     scores = []
     for learning_rate, max_depth in grid:
-        values = [next(found) for _ in scored_folds]
+        values = [next(found) for _ in variances]
         scores.append({
             "learning_rate": float(learning_rate),
             "max_depth": int(max_depth),
@@ -138,7 +147,7 @@ def tune(train: DataFrame, cfg: TreeConfig):
 def fit_candidate(train: DataFrame, cfg: TreeConfig, learning_rate: float, max_depth: int) -> PipelineModel:
     """One candidate fitted on all of ``train``, with the number of trees that validation finds."""
     rows = assembler().transform(with_folds(train, cfg.folds)).select("features", LABEL, "validates").cache()
-    trees = boost(rows, cfg, learning_rate, max_depth).getNumTrees
+    _, trees = boost(rows, cfg, learning_rate, max_depth)
     every_row = estimator(cfg, learning_rate, max_depth).setMaxIter(trees).fit(rows)
     rows.unpersist()
     return PipelineModel(stages=[assembler(), every_row])

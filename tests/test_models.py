@@ -62,3 +62,14 @@ def test_report_actions_follow_tree_forecast(run):
     assert report.where(~F.col("dataset").isin(run.datasets) & F.col("tree_prediction").isNotNull()).count() == 0
     ranks = report.groupBy("dataset").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi"), F.count("*").alias("n"))
     assert all(r.lo == 1 and r.hi == r.n for r in ranks.collect())
+
+
+def test_small_gains_add_up_over_many_trees(spark):
+    # Made-up rows: each tree lowers the error by little, all of them together by much.
+    cfg = trees.TreeConfig(folds=2, trees=30, min_rows_per_leaf=5)
+    noise = F.pmod(F.xxhash64("id"), F.lit(1000)) / 100
+    columns = [(F.col("id") % (7 + k)).cast("double").alias(c) for k, c in enumerate(trees.MODEL_FEATURES)]
+    rows = spark.range(400).select(
+        F.col("id").alias("player_id"), F.lit(0).alias("pos"), *columns, (F.col("id") % 7 + noise).alias(LABEL)
+    )
+    assert trees.fit_candidate(rows, cfg, 0.01, 2).stages[-1].getNumTrees > 20
