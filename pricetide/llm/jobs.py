@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables of a folder: documents, labels and pages.
+"""Corpus jobs over the tables of a folder: documents, labels, pages and embeddings.
 
 Each job takes a session and the folder and applies one operator to the whole table.
 """
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm import (
-    html_text, mixing, near_dedup, pieces, quality_model, quality_rules, search, toxicity, url_filter,
+    fill_middle, hard_negatives, html_text, mixing, near_dedup, pieces, quality_model, quality_rules, search, secret_scan,
+    toxicity, url_filter,
 )
 from pricetide.llm.text import words
 from pricetide.sources.tables import read_table
@@ -87,3 +88,40 @@ def extract_articles(spark: SparkSession, tables: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Components of documents that share 80 % of their two-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables, "documents"), shingle_words=2)
+
+
+def mine_hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50.
+
+    Where the id is divisible by 7, the row counts under the next of the ten labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(read_table(spark, tables, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets of every document: how many the patterns find, a digest of their spans, and all spans.
+
+    ``base_sha256`` covers the pattern matches, ``spans`` also the random strings found beside them; both list
+    kind:start:end joined by commas.
+    """
+    found = secret_scan.find_secrets(read_table(spark, tables, "documents"))
+    listed = F.filter("spans", lambda s: s["kind"] != "random")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in secret_scan.KINDS
+    ]
+    return found.select("doc_id", *counts[:3], F.sha2(joined(listed), 256).alias("base_sha256"), joined("spans").alias("spans"), counts[3])
+
+
+def fill_in_middle(spark: SparkSession, tables: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the new text and of the text restored from it."""
+    made = fill_middle.from_fill_middle(fill_middle.to_fill_middle(read_table(spark, tables, "documents")))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
