@@ -106,16 +106,18 @@ def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
     kind:start:end joined by commas.
     """
     found = secret_scan.find_secrets(read_table(spark, tables, "documents"))
-    listed = F.filter("spans", lambda s: s["kind"] != "random")
 
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in secret_scan.KINDS
-    ]
-    return found.select("doc_id", *counts[:3], F.sha2(joined(listed), 256).alias("base_sha256"), joined("spans").alias("spans"), counts[3])
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    listed = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(listed), 256).alias("base_sha256"),
+        joined("spans").alias("spans"), count("random"),
+    )
 
 
 def fill_in_middle(spark: SparkSession, tables: str) -> DataFrame:
