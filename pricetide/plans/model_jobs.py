@@ -82,29 +82,37 @@ class ModelRun:
         return self._path("tree", dataset, self.cfg.key())
 
     def ensure_trees(self) -> dict:
+        metas = {d: trees.read_meta(self.spark, self.tree_path(d)) for d in self.datasets}
+        missing = [d for d, meta in metas.items() if meta is None]
+        if not missing:
+            return metas
+        start = time.perf_counter()
+        train = self.split.where(F.col("role") == "train")
+        grids = trees.tune(train.where(F.col("dataset").isin(missing)), self.cfg)
+        tuning_seconds = time.perf_counter() - start
+        counts = {r["dataset"]: r for r in self.split.groupBy("dataset").agg(
+            F.count_if(F.col("role") == "train").alias("train"), F.count_if(F.col("role") == "test").alias("test")
+        ).collect()}
+
         def fit(d):
-            path = self.tree_path(d)
-            meta = trees.read_meta(self.spark, path)
-            if meta is None:
-                train = self.rows(d, "train").cache()
-                start = time.perf_counter()
-                model, scores = trees.tune(train, self.cfg)
-                seconds = time.perf_counter() - start
-                best = next(s for s in scores if s.get("chosen"))
-                meta = {
-                    "dataset": d,
-                    "train_rows": train.count(),
-                    "test_rows": self.rows(d, "test").count(),
-                    "grid": scores,
-                    "best_learning_rate": best["learning_rate"],
-                    "best_max_depth": best["max_depth"],
-                    "train_seconds": seconds,
-                }
-                trees.save_model(self.spark, model, path, meta)
-                train.unpersist()
+            start = time.perf_counter()
+            best = next(s for s in grids[d] if s.get("chosen"))
+            model = trees.fit_candidate(self.rows(d, "train"), self.cfg, best["learning_rate"], best["max_depth"], best["trees"])
+            meta = {
+                "dataset": d,
+                "train_rows": counts[d]["train"],
+                "test_rows": counts[d]["test"],
+                "grid": grids[d],
+                "best_learning_rate": best["learning_rate"],
+                "best_max_depth": best["max_depth"],
+                "trees": best["trees"],
+                "tuning_seconds": tuning_seconds,  # of all datasets tuned together
+                "train_seconds": time.perf_counter() - start,
+            }
+            trees.save_model(self.spark, model, self.tree_path(d), meta)
             return meta
 
-        return dict(zip(self.datasets, _each_dataset(self.datasets, fit)))
+        return metas | dict(zip(missing, _each_dataset(missing, fit)))
 
     def tree_scored(self, rows_of, out: str = "prediction") -> DataFrame:
         """Rows chosen by ``rows_of(dataset)`` scored by that dataset's reloaded tree model."""
@@ -150,7 +158,7 @@ def train_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = regression_metrics(scored, ["dataset"], "prediction", LABEL).drop("rows")
     info = spark.createDataFrame(
         [(d, m["train_rows"], m["test_rows"], float(m["best_learning_rate"]), int(m["best_max_depth"]),
-          float(m["train_seconds"])) for d, m in metas.items()],
+          float(m["tuning_seconds"] + m["train_seconds"])) for d, m in metas.items()],
         "dataset string, train_rows bigint, test_rows bigint, best_learning_rate double, best_max_depth int, "
         "train_seconds double",
     )
@@ -224,7 +232,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted_codes = fit_category_codes(run.reduced)
     reloaded_codes = load_category_codes(spark, f"{run.root}/encoders/categories")
     for d in run.datasets:
-        chosen = metas[d]["best_learning_rate"], metas[d]["best_max_depth"]
+        chosen = metas[d]["best_learning_rate"], metas[d]["best_max_depth"], metas[d]["trees"]
         fitted = trees.fit_candidate(run.rows(d, "train"), run.cfg, *chosen)
         path = f"{run.root}/models/roundtrip/{d}"
         trees.save_model(spark, fitted, path, {"dataset": d})
@@ -293,7 +301,7 @@ def time_series_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
             test = fold_rows.where(F.col("role") == "test")
             if train.limit(1).count() == 0 or test.limit(1).count() == 0:
                 continue
-            model = trees.fit_candidate(train, run.cfg, m["best_learning_rate"], m["best_max_depth"])
+            model = trees.fit_candidate(train, run.cfg, m["best_learning_rate"], m["best_max_depth"], m["trees"])
             scored = trees.predict(model, test).withColumn("fold", F.lit(f))
             counts = train.agg(F.count(F.lit(1)).alias("train_rows")).withColumn("dataset", F.lit(d)).withColumn("fold", F.lit(f))
             parts.append(regression_metrics(scored, ["dataset", "fold"], "prediction", LABEL).join(counts, ["dataset", "fold"]))

@@ -10,10 +10,10 @@ from pricetide.llm import jobs
 from pricetide.sources.tables import read_table
 
 
-def test_secrets_of_documents(spark, sf0001):
-    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf0001, "documents").collect()}
+def test_secrets_of_documents(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf001, "documents").collect()}
     assign = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
-    found = jobs.scan_secrets(spark, sf0001).collect()
+    found = jobs.scan_secrets(spark, sf001).collect()
     assert len(found) == len(texts)
     for row in found:
         text = texts[row.doc_id]

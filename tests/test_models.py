@@ -2,16 +2,17 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricetide.ml import trees
+from pricetide.ml.boosting import Boosting, boost, forecast
 from pricetide.operators.metrics import regression_metrics
 from pricetide.plans.model_jobs import ModelRun, model_trade_report
 from pricetide.schemas import LABEL
 
-SMALL = trees.TreeConfig(learning_rates=[0.1, 0.02], max_depths=[3], folds=2, trees=3, min_rows_per_leaf=5,
-                         parallelism=2)
+SMALL = trees.TreeConfig(learning_rates=[0.1, 0.02], max_depths=[3], folds=2, trees=3, min_rows_per_leaf=5)
 
 
 @pytest.fixture(scope="module")
@@ -72,4 +73,31 @@ def test_small_gains_add_up_over_many_trees(spark):
     rows = spark.range(400).select(
         F.col("id").alias("player_id"), F.lit(0).alias("pos"), *columns, (F.col("id") % 7 + noise).alias(LABEL)
     )
-    assert trees.fit_candidate(rows, cfg, 0.01, 2).stages[-1].getNumTrees > 20
+    cfg.learning_rates, cfg.max_depths = [0.01], [2]
+    [found] = trees.tune(rows.withColumn("dataset", F.lit("d")), cfg)["d"]
+    assert found["trees"] > 20
+    assert trees.fit_candidate(rows, cfg, 0.01, 2, found["trees"]).stages[-1].getNumTrees > 20
+
+
+def test_rows_with_equal_features_weigh_as_much_as_single_rows():
+    # Made-up numbers: the target jumps where the first feature passes 4.
+    r = np.random.default_rng(1)
+    x = r.integers(0, 9, (300, 3)).astype(float)
+    y = np.where(x[:, 0] > 4, 10.0, 2.0) + r.normal(0, 0.1, 300)
+    how = Boosting(0.1, 3, 20, feature_share=1.0)
+    single = [forecast for _, (_, forecast) in zip(range(5), boost(x, np.ones(300), y, how))][-1]
+    same, place, n = np.unique(x, axis=0, return_inverse=True, return_counts=True)
+    means = np.bincount(place, y) / n
+    trees_, joined = zip(*[pair for _, pair in zip(range(5), boost(same, n.astype(float), means, how))])
+    assert np.allclose(joined[-1][place], single)
+    assert np.allclose(forecast(list(trees_), 0.1, x), single)
+    assert np.abs(single - y).max() < 1
+
+
+def test_large_datasets_are_tuned_on_a_sample(spark):
+    columns = [F.col("id").cast("double").alias(c) for c in trees.MODEL_FEATURES]
+    rows = spark.range(2000).select(
+        F.lit("d").alias("dataset"), F.col("id").alias("player_id"), F.lit(0).alias("pos"), *columns, F.lit(1.0).alias(LABEL)
+    )
+    assert trees.tuning_sample(rows, trees.TreeConfig()).count() == 2000
+    assert 400 < trees.tuning_sample(rows, trees.TreeConfig(tuning_rows=500)).count() < 600
