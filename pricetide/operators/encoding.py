@@ -67,6 +67,26 @@ def decode_categories(df: DataFrame, codes: DataFrame, columns=CATEGORY_COLUMNS)
     return df
 
 
+def codes_for_others(codes: DataFrame) -> DataFrame:
+    """Codes by which a dataset's model reads the categories of every dataset.
+
+    Returns model_dataset, column_name, category, code (double) and known. A category that the dataset has keeps its
+    code. Any other gets a place halfway between the codes of its neighbours in code-point order, so trees
+    treat it like the categories next to it.
+    """
+    columns = codes.groupBy("column_name").agg(F.collect_set("category").alias("__all"))
+    models = codes.select(F.col("dataset").alias("model_dataset"), "column_name").distinct()
+    every = models.join(columns, "column_name").select("model_dataset", "column_name", F.explode("__all").alias("category"))
+    own = codes.select(F.col("dataset").alias("model_dataset"), "column_name", "category", "code")
+    both = every.join(own, ["model_dataset", "column_name", "category"], "left")
+    # The window runs over distinct categories only.
+    before = F.count("code").over(Window.partitionBy("model_dataset", "column_name").orderBy("category"))
+    return both.select(
+        "model_dataset", "column_name", "category", F.coalesce(F.col("code").cast("double"), before - 0.5).alias("code"),
+        F.col("code").isNotNull().alias("known"),
+    )
+
+
 def save_category_codes(codes: DataFrame, path: str) -> None:
     """Replace the written codes, partitioned by dataset."""
     rewrite_table(codes, path)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Smallest positive double step, the floor of the divisor in ``mape``.
 EPSILON = 2.220446049250313e-16
 
 
-def regression_metrics(df: DataFrame, group_cols: list[str], prediction: str, actual: str) -> DataFrame:
-    """rows, rmse, mse, mae, mape and mape_actual per group.
+def regression_metrics(df: DataFrame, group_cols: list[str], prediction: str, actual: str, *further: Column) -> DataFrame:
+    """rows, rmse, mse, mae, mape and mape_actual per group, and any ``further`` named aggregates.
 
     ``mape`` divides by the prediction (floored at EPSILON), kept so figures stay
     comparable with earlier reports; ``mape_actual`` is the usual fraction over the
@@ -24,6 +24,7 @@ def regression_metrics(df: DataFrame, group_cols: list[str], prediction: str, ac
         F.avg(F.abs(err)).alias("mae"),
         F.avg(F.abs(err) / F.greatest(F.abs(p), F.lit(EPSILON))).alias("mape"),
         F.avg(F.abs(err) / F.abs(a)).alias("mape_actual"),
+        *further,
     )
     return out.select(
         *group_cols,
@@ -33,6 +34,7 @@ def regression_metrics(df: DataFrame, group_cols: list[str], prediction: str, ac
         "mae",
         "mape",
         "mape_actual",
+        *out.columns[len(group_cols) + 5 :],
     )
 
 

@@ -24,15 +24,18 @@ REPORT_COLUMNS = [
 ]
 
 
+def with_current_price(card_rows: DataFrame) -> DataFrame:
+    """Cards with kept points and ``current_price``, the mean of their prices."""
+    total = F.aggregate("kept", F.lit(0.0), lambda acc, e: acc + e["price"])
+    return card_rows.where(F.size("kept") > 0).withColumn("current_price", total / F.size("kept"))
+
+
 def card_summaries(card_rows: DataFrame, extra=()) -> DataFrame:
     """Per card with kept points: mean price, mean non-null change and the
     scoring row (the last kept point, which has no label)."""
-    kept = F.col("kept")
-    n = F.size(kept)
-    price_sum = F.aggregate(kept, F.lit(0.0), lambda acc, e: acc + e["price"])
-    changes = F.filter(kept, lambda e: e["price_change"].isNotNull())
+    changes = F.filter("kept", lambda e: e["price_change"].isNotNull())
     change_sum = F.aggregate(changes, F.lit(0.0), lambda acc, e: acc + e["price_change"])
-    return card_rows.where(n > 0).select(
+    return with_current_price(card_rows).select(
         *extra,
         "dataset",
         "player_id",
@@ -40,7 +43,7 @@ def card_summaries(card_rows: DataFrame, extra=()) -> DataFrame:
         F.col("data_version_text").alias("data_version"),
         F.col("rating").alias("rating"),
         F.col("position_text").alias("position"),
-        (price_sum / n).alias("current_price"),
+        "current_price",
         F.when(F.size(changes) > 0, change_sum / F.size(changes)).alias("avg_price_change"),
     )
 

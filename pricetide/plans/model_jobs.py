@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import time
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +45,18 @@ class ModelRun:
     """The training data of one input folder and the models fitted on it."""
 
     def __init__(
-        self, spark: SparkSession, tables_dir: str, cfg: trees.TreeConfig = DEFAULT_TREES, only: list[str] | None = None
+        self, spark: SparkSession, tables_dir: str, cfg: trees.TreeConfig = DEFAULT_TREES, only: list[str] | None = None,
+        platform: str = "pc",
     ):
-        """``only`` names the datasets to take (all by default)."""
+        """``only`` names the datasets to take (all by default), ``platform`` whose prices are forecast."""
+        self.platform = platform
         self.spark, self.tables_dir, self.cfg = spark, tables_dir, cfg
         self.root = work_root(spark, tables_dir)
         self.reduced = reduced_cards(spark, tables_dir)
         if only is not None:
             self.reduced = self.reduced.where(F.col("dataset").isin(only))
         self.codes = _prepare_codes(spark, tables_dir, self.reduced)
-        self.card_rows = feature_card_rows(self.reduced, codes=self.codes)
+        self.card_rows = feature_card_rows(self.reduced, platform, codes=self.codes)
         feats = explode_features(self.card_rows)
         self.training = feats.where(F.col(LABEL).isNotNull())
         # Split once and materialise: every model of the run sees the same rows.
@@ -72,9 +74,15 @@ class ModelRun:
         out = self.split.where(F.col("dataset") == dataset)
         return out if role is None else out.where(F.col("role") == role)
 
+    @cached_property
+    def scoring_rows(self) -> DataFrame:
+        """The unlabelled feature row of every priced card, materialised, as each dataset's models read it."""
+        last = self.card_rows.where(F.size("kept") > 0).withColumn("kept", F.slice("kept", -1, 1))
+        return checkpointed(explode_features(last))
+
     def _path(self, kind: str, dataset: str, settings: str) -> str:
         digest = hashlib.sha1(f"{self.fingerprints[dataset]}|{settings}".encode()).hexdigest()[:16]
-        return f"{self.root}/models/{kind}/{dataset}/{digest}"
+        return f"{self.root}/models/{kind}/{self.platform}/{dataset}/{digest}"
 
     # ---- trees
 
@@ -118,9 +126,9 @@ class ModelRun:
         """Rows chosen by ``rows_of(dataset)`` scored by that dataset's reloaded tree model."""
         self.ensure_trees()
         parts = [trees.predict(trees.load_model(self.tree_path(d)), rows_of(d), out) for d in self.datasets]
-        return self._together(parts, out)
+        return self.together(parts, out)
 
-    def _together(self, parts: list[DataFrame], out: str) -> DataFrame:
+    def together(self, parts: list[DataFrame], out: str) -> DataFrame:
         """The scored rows of all datasets; an empty table if none of them has a model."""
         return reduce(DataFrame.unionByName, parts or [self.split.limit(0).withColumn(out, F.lit(None).cast("double"))])
 
@@ -144,7 +152,7 @@ class ModelRun:
         parts = [
             predict_second(trees.load_model(self.second_path(d)), rows_of(d), out) for d in self.datasets
         ]
-        return self._together(parts, out)
+        return self.together(parts, out)
 
 
 # ---------------------------------------------------------------- jobs
@@ -202,7 +210,11 @@ def train_second_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both saved forecasters of each dataset on the same held-out rows."""
-    run = ModelRun(spark, tables_dir)
+    return held_out_metrics(ModelRun(spark, tables_dir))
+
+
+def held_out_metrics(run: ModelRun) -> DataFrame:
+    """Error metrics of both saved models per dataset."""
     tree = run.tree_scored(lambda d: run.rows(d, "test")).withColumn("model", F.lit("tree"))
     second = run.second_scored(lambda d: run.rows(d, "test"), "prediction").withColumn("model", F.lit("second"))
     both = tree.select("dataset", "model", "prediction", LABEL).unionByName(
@@ -211,15 +223,10 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(both, ["dataset", "model"], "prediction", LABEL)
 
 
-def _scoring_rows(run: ModelRun) -> DataFrame:
-    last = run.card_rows.where(F.size("kept") > 0).withColumn("kept", F.slice("kept", -1, 1))
-    return explode_features(last)
-
-
 def score_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each priced card's latest feature row scored by its dataset's tree model."""
     run = ModelRun(spark, tables_dir)
-    rows = _scoring_rows(run)
+    rows = run.scoring_rows
     scored = run.tree_scored(lambda d: rows.where(F.col("dataset") == d), "tree_prediction")
     return scored.select("dataset", "player_id", "pos", "tree_prediction")
 
@@ -262,7 +269,7 @@ def network_score(spark: SparkSession, tables_dir: str, network_path: str | None
     from pricetide.schemas import MODEL_FEATURES
 
     run = ModelRun(spark, tables_dir)
-    rows = _scoring_rows(run)
+    rows = run.scoring_rows
     parts = []
     for d in run.datasets:
         path = network_path
@@ -272,7 +279,7 @@ def network_score(spark: SparkSession, tables_dir: str, network_path: str | None
             save_network(spark, linear_network_from_pipeline(trees.load_model(run.second_path(d))), path)
         layers = load_network(spark, path)
         parts.append(rows.where(F.col("dataset") == d).withColumn("forecast", network_forecast(layers, MODEL_FEATURES)))
-    return reduce(DataFrame.unionByName, parts).select("dataset", "player_id", "pos", "forecast")
+    return run.together(parts, "forecast").select("dataset", "player_id", "pos", "forecast")
 
 
 def prediction_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,8 +312,8 @@ def time_series_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
             scored = trees.predict(model, test).withColumn("fold", F.lit(f))
             counts = train.agg(F.count(F.lit(1)).alias("train_rows")).withColumn("dataset", F.lit(d)).withColumn("fold", F.lit(f))
             parts.append(regression_metrics(scored, ["dataset", "fold"], "prediction", LABEL).join(counts, ["dataset", "fold"]))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(
+    schema = "dataset string, fold int, rows long, rmse double, mse double, mae double, mape double, mape_actual double, train_rows long"
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)).select(
         "dataset", F.col("fold").cast("int"), F.col("train_rows").cast("bigint"),
         F.col("rows").alias("test_rows"), "rmse", "mse", "mae", "mape", "mape_actual",
     )
@@ -319,7 +326,7 @@ TRADE_REPORT_COLUMNS = [
 
 
 def model_trade_report(run: ModelRun) -> DataFrame:
-    rows = _scoring_rows(run)
+    rows = run.scoring_rows
     tree = run.tree_scored(lambda d: rows.where(F.col("dataset") == d), "tree_prediction").select(
         "dataset", "player_id", "tree_prediction"
     )
