@@ -64,6 +64,17 @@ def test_hits_are_the_exact_best(table, prose, odd, monkeypatch, terms, shard, b
     assert search.search(odd.limit(0), odd).count() == 0
 
 
+def test_hits_are_the_same_in_one_wave_and_in_several(table, prose):
+    """More than k equal texts tie for the last places and lie in different waves."""
+    docs = table([prose(k % 40, 30) for k in range(300)])
+    asked = docs.filter("doc_id < 45")
+    hits = [
+        [(r.query_id, r.rank, r.doc_id, pytest.approx(r.score)) for r in found.orderBy("query_id", "rank").collect()]
+        for found in (search.search(docs.repartition(n, "doc_id"), asked, 5) for n in (1, 13))
+    ]
+    assert len(hits[0]) == 45 * 5 and hits[0] == [(q, r, d, s.expected) for q, r, d, s in hits[1]]
+
+
 def test_urls_go_by_the_longest_rule_then_by_their_words(spark):
     text = "<p>" + "the garden news of the day and more news for the garden " * 300 + "</p>"
     urls = [
