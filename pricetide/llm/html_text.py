@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,67 +33,115 @@ BLOCKS = frozenset(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th"
     " blockquote pre figure figcaption address hr details summary".split()
 )
-# Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|promo\w*|sponsor\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side"
+# Words that name menus, notices, adverts, sidebars and reader comments in class, id or role.
+MARKS = (
+    r"(?:ads?|advert\w*|adsense|banner|promo\w*|sponsor\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
     r"|footer|header|masthead|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|share|social|related|comments?"
-    r"|disqus|respond|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+    r"|disqus|respond|complementary|contentinfo|search)"
 )
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Words that say nothing more about such an element. A name with any other word, like "with-sidebar" or
+# "article-header", belongs to an element that may hold the article.
+NEUTRAL = (
+    r"(?:site|global|main|top|bottom|left|right|primary|secondary|list|area|box|bar|block|slot|unit|section|widget|buttons?"
+    r"|links?|posts?|signup|form|items?|side|\d+)"
+)
+MARKED = re.compile(rf"(?:{NEUTRAL}[_-]+)*{MARKS}(?:[_-]+(?:{MARKS}|{NEUTRAL}))*", re.I)
+START = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")  # of a tag: a quoted value may hold ">"
+ATTRIBUTE = re.compile(r"""([^\s=/>"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 HEADING = re.compile(r"h[1-6]$")
 SPACE = re.compile(r"[ \t-\r]+")
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "chars", "tags", "link_chars", "link_tags", "dropped", "density")
+    __slots__ = ("name", "parent", "block", "children", "chars", "tags", "link_chars", "link_tags", "dropped", "marked", "holds_main", "density")
 
-    def __init__(self, name: str, parent: Node | None, dropped: bool):
-        self.name, self.parent, self.dropped = name, parent, dropped
+    def __init__(self, name: str, parent: Node | None, marked: bool = False):
+        self.name, self.parent, self.marked = name, parent, marked
+        self.dropped, self.holds_main = name in DROPPED, False
+        self.block = self if name in BLOCKS or parent is None else parent.block  # the nearest block, itself included
         self.children: list[Node | str] = []  # elements and pieces of text, in page order
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
-def parse(page: str) -> tuple[Node, list[Node]]:
-    """The page's tree and its nodes in page order, parents first."""
-    root = Node("html", None, False)
-    nodes, here, at = [root], root, 0
+def is_marked(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element or name it as something beside the article."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "style" and NOT_SHOWN.search(value):
+            return True
+        if name in ("class", "id", "role") and any(map(MARKED.fullmatch, value.split())):
+            return True
+    return False
+
+
+def parse(page: str) -> list[Node]:
+    """The elements of a page in page order, parents first. Time grows in proportion to the page, however broken it is."""
+    root = Node("html", None)
+    nodes, here, at, opened, quotes = [root], root, 0, Counter(), True
+
+    def close(node: Node) -> Node:
+        """Leave ``node`` and everything open inside it."""
+        inner = here
+        while inner is not node.parent:
+            opened[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     while True:
-        tag = TAG.search(page, at)
-        if text := page[at : tag.start() if tag else len(page)]:
+        tag = START.search(page, at)
+        end = page.find(">", tag.end()) if tag else -1
+        comment = tag and tag[0] == "<!--"
+        text = page[at : tag.start() if comment or end >= 0 else len(page)]
+        if text:
             here.children.append(text)
-        if not tag:
-            return root, nodes
-        at = tag.end()
+        if comment:
+            end = page.find("-->", tag.end())
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        if end < 0:  # no further tag is complete
+            return nodes
+        if tag[2] and quotes:
+            rest = REST.match(page, tag.end())
+            quotes = bool(rest)  # a quote that never closes: from here on, tags end at the next ">"
+            end = rest.end() - 1 if rest else end
+        at = end + 1
         if not tag[2]:
             continue
-        name = tag[2].lower()
+        name, attributes = tag[2].lower(), page[tag.end() : end]
         if tag[1]:
-            node = here
-            while node.parent and node.name != name:
-                node = node.parent
-            if node.parent:
-                here = node.parent
+            if opened[name]:
+                node = here
+                while node.name != name:
+                    node = node.parent
+                here = close(node)
             continue
         if name in BLOCKS:  # a paragraph ends where the next block starts
-            node = here
-            while node.parent and node.name not in BLOCKS:
-                node = node.parent
-            if node.name == "p" or (node.name == name and name in ("li", "dt", "dd", "tr", "td", "th")):
-                here = node.parent
-        marks = "".join(f" {a or b or c}" for a, b, c in MARKS.findall(tag[3])) if tag[3] else ""
-        aside = name not in ("html", "body", "article", "main") and bool(MARKED.search(marks) or HIDDEN.search(tag[3]))
-        node = Node(name, here, here.dropped or name in DROPPED or aside)
+            node = here.block
+            if node.parent and (node.name == "p" or node.name == name and name in ("li", "dt", "dd", "tr", "td", "th")):
+                here = close(node)
+        node = Node(name, here, name not in ("html", "body", "article", "main") and is_marked(attributes))
         here.children.append(node)
         nodes.append(node)
         if name in RAW:
-            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name not in VOID and not tag[3].endswith("/"):
+            stop = re.compile(rf"</{name}\s*+>", re.I).search(page, at)
+            at = stop.end() if stop else len(page)
+        elif name not in VOID and not attributes.endswith("/"):
             here = node
+            opened[name] += 1
+
+
+def drop_asides(nodes: list[Node]) -> None:
+    """Drop everything inside dropped and marked elements. What holds the page's main element is never marked."""
+    for n in reversed(nodes):
+        if n.name == "main" or n.holds_main:
+            n.marked = False
+            if n.parent:
+                n.parent.holds_main = True
+    for n in nodes:
+        n.dropped = n.dropped or n.marked or bool(n.parent and n.parent.dropped)
 
 
 def measure(nodes: list[Node]) -> None:
@@ -166,7 +215,8 @@ def main_text(page: str | None) -> str:
     """The article of a page; empty for a null page or one without text."""
     if not page:
         return ""
-    _, nodes = parse(page)
+    nodes = parse(page)
+    drop_asides(nodes)
     measure(nodes)
     return text_of(article_root(nodes))
 

@@ -13,6 +13,7 @@ most typical of toxic texts in the training sample.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -80,9 +81,12 @@ class Chain:
 
 
 def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
-    """The cut with the best F1, half-way between the two scores that it parts; a half without any toxic row."""
+    """The cut with the best F1, half-way between the two scores that it parts.
+
+    Without toxic rows nothing can be called toxic, so no score reaches the cut.
+    """
     if not truth.any():
-        return 0.5
+        return math.inf
     order = np.argsort(-scores, kind="stable")
     ranked, hits = scores[order], np.cumsum(truth[order])
     f1 = 2 * hits / (np.arange(1, len(ranked) + 1) + truth.sum())
@@ -140,7 +144,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed
             part = fit_logistic(x[fold != f], y[fold != f, k], DECAY)
             unseen[fold == f, 0] = sigmoid(x[fold == f] @ part[:-1] + part[-1])
         x = np.hstack([x, unseen])
-    return Chain(places, tuple(links), best_threshold(x[:, -1], y[:, -1]) if len(data) else 0.5)
+    return Chain(places, tuple(links), best_threshold(x[:, -1], y[:, -1]))
 
 
 def score(texts: DataFrame, chain: Chain, *carried: str) -> DataFrame:
