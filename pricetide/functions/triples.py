@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricetide.functions.exprs import stripped
 from pricetide.functions.history import is_finite_decimal
 
 # Splits at commas that are followed by an even number of single quotes, that
@@ -19,7 +20,7 @@ _OUTSIDE_QUOTES = r",(?=(?:[^']*'[^']*')*[^']*$)"
 
 def triple_elements(cell: Column) -> Column:
     """The elements of a triple cell as an array of strings, null when unbracketed."""
-    t = F.trim(cell)
+    t = stripped(cell)
     inner = t.substr(F.lit(2), F.length(t) - 2)
     return F.when(
         t.startswith("[") & t.endswith("]") & (F.length(t) >= 2),
@@ -33,7 +34,7 @@ def triple_value(elements: Column, place: int) -> Column:
     Quotes and thousands separators are removed before reading the number. A
     cell that does not hold exactly three elements gives 0.0 everywhere.
     """
-    text = F.trim(F.regexp_replace(F.get(elements, place), "[',]", ""))
+    text = stripped(F.regexp_replace(F.get(elements, place), "[',]", ""))
     return F.when(
         (F.size(elements) == 3) & is_finite_decimal(text), text.try_cast("double")
     ).otherwise(F.lit(0.0))

@@ -1,13 +1,13 @@
 """Repeatable train/test splits and expanding time-series folds.
 
-Membership never depends on partitioning: the holdout orders rows by a seeded
-MD5 number of their key, and places are exact row numbers computed with
-``ranking.row_number_within``.
+Membership never depends on partitioning: the holdout takes the rows with the lowest
+seeded MD5 numbers of their keys, and the places of folds are exact row numbers computed
+with ``ranking.row_number_within``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.hashing import seeded_hash
@@ -24,16 +24,34 @@ def _with_group_size(df: DataFrame, group_cols: list[str], out: str = "__n") ->
     return df.join(broadcast_if_small(sizes), group_cols)
 
 
+def _last_held_out(hashed: DataFrame, group_cols: list[str], order: list[str], fraction: float) -> DataFrame:
+    """Per group, ``last``: the row at place ``ceil(n * fraction)`` in ``order``, whose first column ``h`` has 32 bits.
+
+    Counting rows per range of ``h`` tells which range holds that place; only its rows are then put in order.
+    """
+    span = F.shiftright("h", 16)
+    whole = Window.partitionBy(*group_cols)
+    ranges = hashed.groupBy(*group_cols, span.alias("__range")).agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(whole.orderBy("__range")) - F.col("__n")
+    wanted = F.ceil(F.sum("__n").over(whole) * fraction)
+    ranges = ranges.withColumn("__place", wanted - before).where((F.col("__place") > 0) & (F.col("__place") <= F.col("__n")))
+    inside = hashed.select(*group_cols, *order, span.alias("__range")).join(
+        broadcast_if_small(ranges.drop("__n")), [*group_cols, "__range"]
+    )
+    place = F.row_number().over(whole.orderBy(*order))
+    found = inside.withColumn("__found", place).where(F.col("__found") == F.col("__place"))
+    return found.select(*group_cols, F.struct(*order).alias("last"))
+
+
 def holdout_roles(rows: DataFrame, group_cols=("dataset",), key=("player_id", "pos"),
                   seed: int = HOLDOUT_SEED, test_fraction: float = 0.25) -> DataFrame:
     """Add ``h`` and ``role``: the first ``ceil(n * test_fraction)`` rows of each
-    group by (h, key) are ``test``, the rest ``train``."""
-    group_cols = list(group_cols)
+    group by (h, key) are ``test``, the rest ``train``. ``rows`` are read three times but never sorted."""
     hashed = rows.withColumn("h", seeded_hash(seed, *[F.col(k) for k in key]))
-    ranked = row_number_within(hashed, group_cols, [F.col("h").asc()] + [F.col(k).asc() for k in key], "__place")
-    ranked = _with_group_size(ranked, group_cols)
-    role = F.when(F.col("__place") <= F.ceil(F.col("__n") * test_fraction), "test").otherwise("train")
-    return ranked.withColumn("role", role).drop("__place", "__n")
+    last = _last_held_out(hashed, list(group_cols), ["h", *key], test_fraction)
+    role = F.when(F.struct("h", *key) <= F.col("last"), "test").otherwise("train")
+    both = hashed.join(broadcast_if_small(last), list(group_cols)) if group_cols else hashed.crossJoin(F.broadcast(last))  # one row
+    return both.select(*hashed.columns, role.alias("role"))
 
 
 def expanding_folds(rows: DataFrame, folds: int = 2, group_cols=("dataset",), order=("player_id", "pos")) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators.updates import refresh_prices
@@ -17,18 +19,24 @@ def run_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Features, models and ranked trade reports of a folder of card CSVs.
 
     The cards are read once into a card table that the other jobs work on. Feature tables
-    and reports are also written as headed CSV per dataset. A file without card ids is
-    listed in ``skipped_files`` and left out.
+    and reports are also written as headed CSV per dataset. A file that cannot be read or has no
+    card ids is listed in ``skipped_files`` with the reason, and left out.
     """
     out = f"{work_root(spark, folder)}/csv_folder"
-    files = card_files(spark, folder)
-    readable = [f for f in files if has_card_ids(spark, f)]
-    skipped = [(f, "no Player ID header") for f in files if f not in readable]
+    tables = f"{out}/tables/cards.parquet"
+    read_card_csv(spark, []).write.mode("overwrite").parquet(tables)
+    skipped = []
+    for file in card_files(spark, folder):
+        try:
+            if has_card_ids(spark, file):
+                read_card_csv(spark, [file]).select(*CARDS_SCHEMA.names).write.mode("append").parquet(tables)
+            else:
+                skipped.append((file, "no Player ID header"))
+        except (PySparkException, Py4JJavaError) as error:
+            skipped.append((file, f"cannot be read: {str(error).splitlines()[0]}"))
     spark.createDataFrame(skipped, "file string, reason string").coalesce(1).write.mode("overwrite").parquet(
         f"{out}/skipped_files"
     )
-    cards = read_card_csv(spark, readable).select(*CARDS_SCHEMA.names)
-    cards.write.mode("overwrite").parquet(f"{out}/tables/cards.parquet")
     write_csv(build_features(spark, f"{out}/tables"), f"{out}/features_csv", {})
     report = trade_report(spark, f"{out}/tables")
     write_report_csv(report, f"{out}/reports_csv")

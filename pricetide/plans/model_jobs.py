@@ -58,9 +58,9 @@ class ModelRun:
         self.codes = _prepare_codes(spark, tables_dir, self.reduced)
         self.card_rows = feature_card_rows(self.reduced, platform, codes=self.codes)
         feats = explode_features(self.card_rows)
-        self.training = feats.where(F.col(LABEL).isNotNull())
-        # Split once and materialise: every model of the run sees the same rows.
-        self.split = checkpointed(holdout_roles(self.training))
+        # Materialised once: every model of the run sees the same rows.
+        self.training = checkpointed(feats.where(F.col(LABEL).isNotNull()))
+        self.split = holdout_roles(self.training)
         summary = self.split.groupBy("dataset").agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("role") == "train").alias("train"),

@@ -78,13 +78,13 @@ def upsert_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = read_price_updates(spark, tables_dir)
     out = work_root(spark, tables_dir)
     merged = ops.merge_latest(cards, updates).drop("__old_pc", "__known")
-    merged.write.mode("overwrite").partitionBy("dataset").parquet(f"{out}/merged/cards")
+    written = rewrite_table(merged, f"{out}/merged/cards")
     updates.groupBy("batch_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("player_id").isNull()).alias("null_id_rows"),
         F.min("loaded_at").alias("loaded_at"),
     ).coalesce(1).write.mode("overwrite").parquet(f"{out}/merged/applied_batches")
-    return spark.read.parquet(f"{out}/merged/cards").select(*cards.columns, "last_scraped_at")
+    return written.select(*cards.columns, "last_scraped_at")
 
 
 def report_after(cards: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Reading raw scrape files. All rows here are made up for the test."""
 
 import csv
+import gzip
 
 from pricetide.operators.cards import price_points, reduce_cards
 from pricetide.operators.series import parse_lines, valid_series
+from pricetide.plans.csv_jobs import run_csv_folder
+from pricetide.session import work_root
 from pricetide.sources.files import CARD_HEADERS, read_card_csv, read_series_tsv, read_update_csv
 
 
@@ -49,3 +52,18 @@ def test_series_tsv(spark, tmp_path):
     lines = read_series_tsv(spark, str(tmp_path / "*.tsv"))
     series = valid_series(parse_lines(lines)).collect()
     assert sorted((s.split, s.label) for s in series) == [("test", -1), ("train", 1)]
+
+
+def test_a_damaged_file_is_set_aside(spark, tmp_path):
+    text = "Player ID,Name,Data-version,Position,Rating,PC dialy prices,Scrape Date\n" + "".join(
+        f"{i},N{i},Gold,ST,80,\"['Oct 1, 2021', {500 + i}, 'Oct 2, 2021', {600 + i}]\",2021-10-03\n" for i in range(400)
+    )
+    (tmp_path / "players_2021.csv").write_text(text)
+    damaged = bytearray(gzip.compress(text.encode()))
+    damaged[len(damaged) // 2 :] = b"\x00" * 40  # deliberately corrupted
+    (tmp_path / "players_2022.csv.gz").write_bytes(bytes(damaged))
+    (tmp_path / "notes.csv").write_text("a,b\n1,2\n")
+    report = run_csv_folder(spark, str(tmp_path))
+    assert {r.dataset for r in report.select("dataset").distinct().collect()} == {"players_2021"} and report.count() == 400
+    listed = spark.read.parquet(f"{work_root(spark, str(tmp_path))}/csv_folder/skipped_files").collect()
+    assert {r.file.rsplit("/", 1)[-1]: r.reason[:9] for r in listed} == {"players_2022.csv.gz": "cannot be", "notes.csv": "no Player"}

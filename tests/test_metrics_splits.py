@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,14 @@ def test_holdout_is_a_quarter_and_stable(spark):
     b = {(r.player_id, r.pos): r.role for r in holdout_roles(rows.repartition(7)).collect()}
     assert a == b
     assert sum(1 for v in a.values() if v == "test") == 26
+
+
+@pytest.mark.parametrize("groups", [[], ["dataset"]])
+def test_holdout_takes_the_lowest_numbers_of_each_group(spark, groups):
+    rows = spark.range(1001).select(F.when(F.col("id") < 3, "a").otherwise("b").alias("dataset"), F.col("id").alias("player_id"))
+    found = {}
+    for r in holdout_roles(rows, groups, ["player_id"]).collect():
+        found.setdefault(r.dataset if groups else "", []).append((r.h, r.player_id, r.role))
+    for members in found.values():
+        held = math.ceil(len(members) / 4)
+        assert [role for *_, role in sorted(members)] == ["test"] * held + ["train"] * (len(members) - held)

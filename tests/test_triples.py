@@ -17,3 +17,4 @@ def test_triple_formats(spark):
     assert values(spark, "['-', '-', '-']") == (0.0, 0.0, 0.0)
     assert values(spark, None) == (0.0, 0.0, 0.0)
     assert values(spark, "['1', '2']") == (0.0, 0.0, 0.0)
+    assert values(spark, "\t['1,234', '\t567\n', ' 89']\r\n") == (1234.0, 567.0, 89.0)
