@@ -39,8 +39,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them; some not at all."""
     sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
-    repeats = mixing.mix(sized, SOURCE_WEIGHTS).filter("repeats > 0").select("doc_id", "repeats").distinct()
-    taken = docs.join(repeats.withColumnRenamed("repeats", "__repeats"), "doc_id")
+    mixed = mixing.mix(sized, SOURCE_WEIGHTS).filter("repeats > 0").select("doc_id", "source", "repeats").distinct()
+    repeats = mixed.toDF("__id", "__source", "__repeats")
+    taken = docs.join(repeats, (F.col("doc_id") == F.col("__id")) & F.col("source").eqNullSafe(F.col("__source")))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__repeats"))).select(*docs.columns)
 
 

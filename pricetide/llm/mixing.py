@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import let
-from pricetide.session import checkpointed
+from pricetide.session import broadcast_if_small, checkpointed
 
 # Places along a source's seeded order at which its sample can end.
+FEW_SOURCES = 1000  # up to so many, what is known of each source goes to all tasks, so that no large source meets in one
 ORDER_BINS = 4096
 
 
@@ -158,7 +159,7 @@ def mix(
     )
     placed = (
         rows.alias("r")
-        .join(cuts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
+        .join(broadcast_if_small(cuts, FEW_SOURCES).alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
         .select("doc_id", "r.source", "size", "bin", "picks")
     )
 
@@ -177,7 +178,7 @@ def mix(
         return F.min(F.when(pick.isNotNull(), found))
 
     best = placed.groupBy("source").agg(F.least(*[closing(k) for k in range(3)]).alias("best")).select("source", "best.*")
-    chosen = (
+    chosen = checkpointed(
         cuts.alias("c")
         .join(best.alias("k"), F.col("c.source").eqNullSafe(F.col("k.source")))
         .select("c.source", "source_size", "target", "whole", F.get("picks", "k.k").alias("pick"), "closing_id")
@@ -185,7 +186,7 @@ def mix(
     sampled = taken(F.col("pick")) | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False))
     return (
         rows.alias("r")
-        .join(chosen.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
+        .join(broadcast_if_small(chosen, FEW_SOURCES).alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
         .select(
             "doc_id", "r.source", "size", "source_size", "target",
             (F.col("whole") + sampled.cast("int")).cast("int").alias("repeats"),

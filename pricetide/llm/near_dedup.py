@@ -271,6 +271,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def deduplicated(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near-duplicates: of each component the smallest doc_id stays."""
+    """The documents without near-duplicates: of each component the smallest doc_id stays.
+
+    Of rows that repeat this id one stays, whichever; rows without an id go.
+    """
     kept = near_duplicates(documents, shingle_words, percent).filter("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])

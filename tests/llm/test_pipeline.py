@@ -17,3 +17,12 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, table, prose, labe
     assert {r.doc_id for r in kept.collect()} == set(range(60)) - set(range(10, 20)) - {3, 5}
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert out.count() > 0 and out.filter("n_ids = 0").count() == 0
+
+
+def test_repeated_rows_are_neither_kept_nor_multiplied(spark, table, prose, tmp_path):
+    texts = [prose(k, 40) for k in range(40)]
+    twice = table(texts + texts, ids=[*range(40), *range(40)])
+    assert corpus_pipeline.remove_near_duplicates(spark, twice, str(tmp_path)).count() == 40
+    two_sources = table(texts + texts, ["a"] * 40 + ["b"] * 40, [*range(40), *range(40)])
+    mixed = corpus_pipeline.mix_sources(spark, two_sources, str(tmp_path)).groupBy("doc_id", "source").count()
+    assert mixed.filter("count > 3").count() == 0 and mixed.count() > 0
