@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.exprs import shifted_pairs
@@ -15,7 +15,7 @@ from pricetide.operators.encoding import (
     save_category_codes,
 )
 from pricetide.operators.features import card_feature_rows, explode_features
-from pricetide.operators.ranking import row_number_within
+from pricetide.operators.ranking import row_number_within, values_at_places
 from pricetide.operators.report import action_summary, baseline_report, first_per_action
 from pricetide.schemas import (
     ATTRIBUTE_COLUMNS,
@@ -25,7 +25,7 @@ from pricetide.schemas import (
     PLATFORMS,
     STAT_COLUMNS,
 )
-from pricetide.session import broadcast_if_small, rewrite_table, work_root, written_once
+from pricetide.session import broadcast_if_small, checkpointed, rewrite_table, work_root, written_once
 from pricetide.sources.tables import files_version, read_cards
 
 NUMERIC_FEATURE_COLUMNS = FEATURE_TABLE_COLUMNS[4:]  # data_version through price_change
@@ -201,19 +201,23 @@ def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_slice(spark: SparkSession, tables_dir: str, offset: int = 100, count: int = 50) -> DataFrame:
     """Rows ``offset`` to ``offset + count - 1`` of the feature table in key order.
 
-    Spark keeps at most ``offset + count`` rows per partition before merging,
-    so paging costs no full sort.
+    The number of rows per card tells which cards hold these places, so only their rows are
+    unpacked and numbered; a deep offset costs no more than a small one.
     """
-    feats = explode_features(feature_card_rows(reduced_cards(spark, tables_dir)))
-    page = feats.select("dataset", "player_id", "pos", "price", "price_change").orderBy(
-        "dataset", "player_id", "pos"
-    ).offset(offset).limit(count)
-    from pyspark.sql import Window
-
-    w = Window.orderBy("dataset", "player_id", "pos")
-    return page.withColumn("row_number", (F.row_number().over(w) - 1 + offset).cast("bigint")).select(
-        "row_number", "dataset", "player_id", "pos", "price", "price_change"
-    )
+    cards = feature_card_rows(reduced_cards(spark, tables_dir)).where(F.size("kept") > 0)
+    sizes = checkpointed(cards.select(*CARD_KEY, F.size("kept").cast("long").alias("rows")))
+    datasets = checkpointed(sizes.groupBy("dataset").agg(F.sum("rows").alias("rows")))  # one row per dataset
+    start = F.sum("rows").over(Window.orderBy("dataset")) - F.col("rows")
+    span = F.struct((offset - F.col("start")).alias("first"), (offset + count - 1 - F.col("start")).alias("last"))
+    datasets = datasets.withColumn("start", start).withColumn("spans", F.array(span))
+    found = values_at_places(sizes, "dataset", "player_id", datasets).join(datasets.select("dataset", "start"), "dataset")
+    found = found.select(*CARD_KEY, (F.col("start") + F.col("before")).alias("before"))
+
+    page = explode_features(cards.join(broadcast_if_small(found), CARD_KEY), extra=["before"])
+    place = F.row_number().over(Window.partitionBy(*CARD_KEY).orderBy("pos")) - 1
+    return page.withColumn("row_number", (F.col("before") + place).cast("bigint")).where(
+        F.col("row_number").between(offset, offset + count - 1)
+    ).select("row_number", *CARD_KEY, "pos", "price", "price_change")
 
 
 # ---------------------------------------------------------------- reports

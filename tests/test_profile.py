@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pricetide.operators.profile import correlation_matrix, describe, null_profile
+from pricetide.operators.ranking import values_at_places
 
 
 def test_quartiles_interpolate(spark):
@@ -38,3 +39,37 @@ def test_null_profile(spark):
     got = {r.column_name: (r.null_cells, r.rows) for r in null_profile(df).collect()}
     assert got == {"a": (1, 3), "b": (2, 3), "all": (3, 3)}
     assert not math.isnan(got["all"][0])
+
+
+def test_summary_matches_numpy_on_uneven_groups(spark):
+    rng = np.random.default_rng(5)
+    groups = {
+        "many": rng.integers(0, 5000, 3000).astype(float),
+        "tied": np.repeat([1.0, 2.0, 1e9], [700, 1, 299]),
+        "one": np.array([4.0]),
+        None: np.array([3.0, 1.0]),
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("many", None), ("none", None)]
+    got = {r.g: r for r in describe(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
+    assert set(got) == {*groups, "none"}
+    for g, values in groups.items():
+        r = got[g]
+        assert (r.n, r.min, r.max) == (len(values), values.min(), values.max())
+        assert [r.mean, r.q1, r.median, r.q3] == pytest.approx([values.mean(), *np.percentile(values, [25, 50, 75])])
+        assert r.stddev == (pytest.approx(values.std(ddof=1)) if len(values) > 1 else None)
+    assert (got["none"].n, got["none"].mean, got["none"].median, got["none"].max) == (0, None, None, None)
+
+
+def test_values_at_places_match_a_full_sort(spark):
+    rng = np.random.default_rng(6)
+    sizes = {(g, int(k)): int(rng.integers(1, 9)) for g in "ab" for k in rng.choice(10**6, 2000, replace=False)}
+    counted = spark.createDataFrame([(g, k, n) for (g, k), n in sizes.items()], "g string, k long, rows long")
+    wanted = {"a": [(0, 3), (4000, 4040)], "b": [(10**7, 10**7 + 5)]}
+    spans = spark.createDataFrame(list(wanted.items()), "g string, spans array<struct<first: long, last: long>>")
+    expected, before = [], 0
+    for k in sorted(k for g, k in sizes if g == "a"):
+        rows = sizes["a", k]
+        if any(first < before + rows and last >= before for first, last in wanted["a"]):
+            expected.append(("a", k, rows, before))
+        before += rows
+    assert sorted(tuple(r) for r in values_at_places(counted, "g", "k", spans).collect()) == expected
