@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.exprs import let, shifted_pairs
 from pricetide.functions.history import with_history
 from pricetide.functions.triples import triple_elements, triple_value
-from pricetide.operators.encoding import encode_categories
+from pricetide.operators.encoding import category_value, encode_categories
 from pricetide.schemas import (
     ATTRIBUTE_COLUMNS,
     CARD_KEY,
@@ -77,14 +77,15 @@ def labelled_points(entries: Column, dedup: bool = True) -> Column:
     ).cast(KEPT_TYPE)
 
 
-def card_feature_rows(reduced: DataFrame, codes: DataFrame, platform: str = "pc", dedup: bool = True) -> DataFrame:
+def card_feature_rows(reduced: DataFrame, codes: DataFrame | None, platform: str = "pc", dedup: bool = True) -> DataFrame:
     """One row per well-formed card of ``platform`` with its attributes and kept points.
 
     Columns: dataset, player_id, name, data_version, position (codes as double),
     the attribute and statistic columns as double, ``data_version_text`` and
     ``position_text`` (the category strings), and ``kept`` (see
     ``with_labelled_points``). Cards with a malformed history are left out;
-    cards without a positive price keep an empty ``kept``.
+    cards without a positive price keep an empty ``kept``. Jobs that need no codes
+    pass None for ``codes``; the two code columns are then null.
     """
     cell = HISTORY_COLUMN[platform]
     place = TRIPLE_PLACE[platform]
@@ -98,6 +99,9 @@ def card_feature_rows(reduced: DataFrame, codes: DataFrame, platform: str = "pc"
     )
     base = with_history(base, cell, "h").where(F.col("h.status").isin("ok", "empty"))
     base = base.withColumn("kept", labelled_points(F.col("h.entries"), dedup)).drop("h", cell)
+    if codes is None:
+        texts = {f"{c}_text": category_value(c) for c in CATEGORY_COLUMNS}
+        return base.withColumns(texts).withColumns({c: F.lit(None).cast("double") for c in CATEGORY_COLUMNS})
     return encode_categories(base, codes, keep_text=True)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricetide.operators.joins import split_join
 from pricetide.schemas import CARD_KEY, HISTORY_COLUMN, PLATFORMS, UPDATE_COLUMN
 
 ORDER_FIELDS = ["scraped_at", "loaded_at", "batch_file"]
@@ -32,7 +33,7 @@ def refresh_prices(cards: DataFrame, updates: DataFrame) -> DataFrame:
     upd = updates.select(
         *CARD_KEY, *[F.col(UPDATE_COLUMN[p]).alias(f"__new_{p}") for p in PLATFORMS]
     )
-    joined = cards.join(upd, CARD_KEY, "inner")
+    joined = split_join(cards, upd, CARD_KEY)
     return joined.select(
         *[F.col(f"__new_{p}").alias(c) if (p := _platform_of(c)) else F.col(c) for c in cards.columns]
     )

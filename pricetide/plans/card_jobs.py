@@ -52,6 +52,17 @@ def feature_card_rows(reduced: DataFrame, platform: str = "pc", dedup: bool = Tr
     return card_feature_rows(reduced, codes, platform, dedup)
 
 
+def priced_card_rows(reduced: DataFrame, platform: str = "pc") -> DataFrame:
+    """As ``feature_card_rows``, for jobs that use no category codes and so need not fit any."""
+    return card_feature_rows(reduced, None, platform)
+
+
+def training_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys of ``training_rows``."""
+    rows = explode_features(priced_card_rows(reduced_cards(spark, tables_dir)))
+    return rows.where(F.col("price_change").isNotNull()).select(*CARD_KEY, "pos")
+
+
 # ---------------------------------------------------------------- unpacking
 
 
@@ -138,9 +149,8 @@ def build_features_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rewrite_table(features, f"{out}/features_daily/pc").select(*FEATURE_TABLE_COLUMNS)
 
 
-def all_platform_card_rows(reduced: DataFrame) -> DataFrame:
-    codes = fit_category_codes(reduced)
-    parts = [feature_card_rows(reduced, p, codes=codes).withColumn("platform", F.lit(p)) for p in PLATFORMS]
+def all_platform_card_rows(reduced: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    parts = [card_feature_rows(reduced, codes, p).withColumn("platform", F.lit(p)) for p in PLATFORMS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -151,7 +161,7 @@ def build_features_all_platforms(spark: SparkSession, tables_dir: str) -> DataFr
     """PC, Xbox and PlayStation feature tables in one run, written by dataset and platform."""
     out = work_root(spark, tables_dir)
     reduced = reduced_cards(spark, tables_dir)
-    features = explode_features(all_platform_card_rows(reduced), extra=["platform"])
+    features = explode_features(all_platform_card_rows(reduced, fit_category_codes(reduced)), extra=["platform"])
     cols = ["dataset", "platform"] + FEATURE_TABLE_COLUMNS[1:]
     return rewrite_table(features, f"{out}/features_all", ("dataset", "platform")).select(*cols)
 
@@ -171,7 +181,7 @@ def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's kept positions, prices and labels as ordered lists."""
-    rows = feature_card_rows(reduced_cards(spark, tables_dir)).where(F.size("kept") > 0)
+    rows = priced_card_rows(reduced_cards(spark, tables_dir)).where(F.size("kept") > 0)
     return rows.select(
         *CARD_KEY,
         F.transform("kept", lambda e: e["pos"]).alias("positions"),
@@ -204,7 +214,7 @@ def feature_slice(spark: SparkSession, tables_dir: str, offset: int = 100, count
     The number of rows per card tells which cards hold these places, so only their rows are
     unpacked and numbered; a deep offset costs no more than a small one.
     """
-    cards = feature_card_rows(reduced_cards(spark, tables_dir)).where(F.size("kept") > 0)
+    cards = priced_card_rows(reduced_cards(spark, tables_dir)).where(F.size("kept") > 0)
     sizes = checkpointed(cards.select(*CARD_KEY, F.size("kept").cast("long").alias("rows")))
     datasets = checkpointed(sizes.groupBy("dataset").agg(F.sum("rows").alias("rows")))  # one row per dataset
     start = F.sum("rows").over(Window.orderBy("dataset")) - F.col("rows")
@@ -225,7 +235,7 @@ def feature_slice(spark: SparkSession, tables_dir: str, offset: int = 100, count
 
 def trade_report_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked buy / sell / nothing report with the mean price change as forecast."""
-    return baseline_report(feature_card_rows(reduced_cards(spark, tables_dir)))
+    return baseline_report(priced_card_rows(reduced_cards(spark, tables_dir)))
 
 
 def trade_report_all_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +346,7 @@ def conditional_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("entries") == 1).alias("one_point"),
         F.count_if(F.col("entries") >= 1).alias("nonempty"),
     )
-    feats = explode_features(feature_card_rows(reduced)).groupBy("dataset").agg(
+    feats = explode_features(priced_card_rows(reduced)).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("feature_rows"),
         F.count_if(F.col("games") == 0).alias("feature_zero_games"),
         F.count_if(F.col("goals") == 0).alias("feature_zero_goals"),
@@ -474,7 +484,7 @@ def approx_daily_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of kept PC prices per dataset and version."""
-    feats = explode_features(feature_card_rows(reduced_cards(spark, tables_dir)).drop("data_version").withColumnRenamed("data_version_text", "data_version"))
+    feats = explode_features(priced_card_rows(reduced_cards(spark, tables_dir)).withColumn("data_version", F.col("data_version_text")))
     q = F.percentile_approx("price", [0.1, 0.5, 0.9], 10000)
     return feats.groupBy("dataset", "data_version").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "dataset", "data_version", "n",
@@ -491,23 +501,21 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable train/test split of each dataset's training rows, a quarter held out."""
     from pricetide.operators.splits import holdout_roles
 
-    train = training_rows(spark, tables_dir).select("dataset", "player_id", "pos")
-    return holdout_roles(train).select("dataset", "player_id", "pos", "h", "role")
+    return holdout_roles(training_keys(spark, tables_dir)).select("dataset", "player_id", "pos", "h", "role")
 
 
 def time_series_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two expanding-window folds over each dataset's training rows in card order."""
     from pricetide.operators.splits import expanding_folds
 
-    train = training_rows(spark, tables_dir).select("dataset", "player_id", "pos")
-    return expanding_folds(train, 2).select("dataset", "fold", "player_id", "pos", "role")
+    return expanding_folds(training_keys(spark, tables_dir), 2).select("dataset", "fold", "player_id", "pos", "role")
 
 
 def baseline_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of the naive forecast that repeats a card's previous price move."""
     from pricetide.operators.metrics import regression_metrics
 
-    rows = feature_card_rows(reduced_cards(spark, tables_dir))
+    rows = priced_card_rows(reduced_cards(spark, tables_dir))
     # Training rows of a card are its kept points but the last; pair each with
     # the one before it, inside the card's array (no shuffle of points).
     changes = F.filter(F.transform("kept", lambda e: e["price_change"]), lambda c: c.isNotNull())

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pricetide.ml import trees
 from pricetide.ml.fair import fair_prices as estimate_fair_prices
+from pricetide.operators.backtest import daily_actions, trades
+from pricetide.operators.cards import price_points
 from pricetide.operators.encoding import codes_for_others
 from pricetide.operators.metrics import regression_metrics
 from pricetide.operators.outcomes import next_new_prices
@@ -21,7 +23,7 @@ from pricetide.operators.updates import merge_latest
 from pricetide.plans.card_jobs import feature_card_rows, reduced_cards
 from pricetide.plans.model_jobs import TRADE_REPORT_COLUMNS, ModelRun, held_out_metrics, model_trade_report
 from pricetide.schemas import CARD_KEY, CATEGORY_COLUMNS, LABEL, MODEL_FEATURES
-from pricetide.session import broadcast_if_small, checkpointed, rewrite_table
+from pricetide.session import broadcast_if_small, checkpointed, rewrite_table, work_root
 from pricetide.sources.tables import read_cards, read_price_updates
 
 CONSOLES = ["xbox", "ps"]
@@ -107,3 +109,17 @@ def fair_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = feature_card_rows(reduced_cards(spark, tables_dir))
     return estimate_fair_prices(checkpointed(with_current_price(rows)))
+
+
+def backtest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What following the baseline trade report day by day would have earned after tax.
+
+    One row per purchase. Purchases, sales and total profit of each dataset are written beside them.
+    """
+    points = price_points(reduced_cards(spark, tables_dir, ["pc_prices"]), ["pc"]).where(F.col("price") > 0)
+    out = f"{work_root(spark, tables_dir)}/reports"
+    made = rewrite_table(trades(daily_actions(points.select(*CARD_KEY, "pos", "price"))), f"{out}/backtest_trades")
+    made.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_if("sold").alias("sales"), F.sum("profit").alias("profit")
+    ).coalesce(1).write.mode("overwrite").parquet(f"{out}/backtest_totals")
+    return made

@@ -368,22 +368,29 @@ EXPORT_HEADERS = {
 }
 
 
-def write_report_csv(report: DataFrame, path: str) -> None:
+def write_report_csv(report: DataFrame, path: str, keep_others: bool = False) -> None:
     """Write each dataset's report as headed CSV, replacing what is at ``path``.
 
+    With ``keep_others``, reports of datasets that ``report`` lacks stay there.
+
     Rows are range-partitioned by (dataset, rank) and sorted, so each dataset's part
     files, read in name order, list its rows in rank order.
     """
     ordered = report.repartitionByRange("dataset", "rank").sortWithinPartitions("dataset", "rank")
-    write_csv(ordered.select("dataset", *EXPORT_HEADERS), path, {h: c for c, h in EXPORT_HEADERS.items()})
+    write_csv(ordered.select("dataset", *EXPORT_HEADERS), path, {h: c for c, h in EXPORT_HEADERS.items()}, keep_others=keep_others)
 
 
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each dataset's trade report as headed CSV in rank order and count its rows."""
+    """Write each dataset's trade report as headed CSV in rank order and count its rows.
+
+    Earlier exports of datasets that this run does not report stay as they are.
+    """
     run = ModelRun(spark, tables_dir)
     path = f"{run.root}/exports/trade_report_csv"
-    write_report_csv(model_trade_report(run), path)
-    return read_export(spark, path).groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
+    report = checkpointed(model_trade_report(run))
+    write_report_csv(report, path, keep_others=True)
+    exported = read_export(spark, path).join(F.broadcast(report.select("dataset").distinct()), "dataset", "left_semi")
+    return exported.groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.cards import price_points
-from pricetide.operators.encoding import fit_category_codes
 from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import REPORT_COLUMNS, baseline_report
 from pricetide.operators.updates import merge_parts
 from pricetide.plans.card_jobs import reduced_cards
 from pricetide.schemas import CARD_KEY, HISTORY_COLUMN, PRICE_UPDATES_SCHEMA, UPDATE_COLUMN
-from pricetide.session import rewrite_table, work_root
+from pricetide.session import rewrite_table, work_root, written_once
 from pricetide.sources.tables import files_version, read_cards
 from pricetide.streaming.updates import (
     UPDATE_FILE_PATTERN,
@@ -152,32 +151,37 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the ranked trade report current as update files stream in,
-    rewriting only the datasets whose cards changed in a micro-batch."""
+    """Keep the ranked trade report current as update files stream in.
+
+    A micro-batch writes new reports of the datasets whose cards changed, and a dataset's report
+    is that of the last batch that changed it. One that a batch leaves without rows so has none.
+    Reports are only added, so a result stays readable while later updates arrive.
+    """
     cards = read_cards(spark, tables_dir)
     root = _state_folder(spark, tables_dir, "report", cards)
     empty = spark.createDataFrame([], PRICE_UPDATES_SCHEMA)
     log = CardLog(spark, f"{root}/card_log")
-    path = f"{root}/report"
+    reports_log = BatchLog(spark, f"{root}/reports")
+    datasets_log = BatchLog(spark, f"{root}/changed_datasets")
 
-    def report_of(datasets: DataFrame | None) -> DataFrame:
-        base, state = cards, log.state(empty)
-        if datasets is not None:
-            base = base.join(datasets, "dataset", "left_semi")
-            state = state.join(datasets, "dataset", "left_semi")
+    def report_of(base: DataFrame, state: DataFrame) -> DataFrame:
         merged = _merged(base, state).drop("last_scraped_at", "__old_pc", "__known")
-        return baseline_report(card_feature_rows(merged, fit_category_codes(merged), "pc"))
-
-    def write_report(datasets: DataFrame | None) -> None:
-        report_of(datasets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(path)
+        return baseline_report(card_feature_rows(merged, None, "pc"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         log.add(batch, batch_id)
-        datasets = batch.select("dataset").distinct().collect()
-        if datasets:
-            write_report(spark.createDataFrame([(r[0],) for r in datasets], "dataset string"))
+        datasets = batch.select("dataset").distinct()
+        datasets_log.write(datasets, batch_id)
+        base, state = [df.join(datasets, "dataset", "left_semi") for df in (cards, log.state(empty))]
+        reports_log.write(report_of(base, state), batch_id)
+        batch.unpersist()
 
-    if read_or_none(spark, path) is None:
-        write_report(None)
+    first = written_once(report_of(cards, log.state(empty).limit(0)), f"{root}/first_report")
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
-    return spark.read.schema(report_of(None).schema).parquet(path).select(*REPORT_COLUMNS)
+    changed = datasets_log.read()
+    if changed is None:
+        return first.select(*REPORT_COLUMNS)
+    latest = changed.groupBy("dataset").agg(F.max("batch_id").alias("batch_id"))
+    fresh = reports_log.read().join(latest, ["dataset", "batch_id"], "left_semi")
+    return first.join(latest, "dataset", "left_anti").select(*REPORT_COLUMNS).unionByName(fresh.select(*REPORT_COLUMNS))

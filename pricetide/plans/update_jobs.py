@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.history import parse_history
 from pricetide.operators.cards import price_points
-from pricetide.operators.encoding import fit_category_codes
 from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import baseline_report
 from pricetide.operators import updates as ops
@@ -90,7 +89,7 @@ def upsert_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_after(cards: DataFrame, updates: DataFrame) -> DataFrame:
     """Baseline trade report on the cards after merging ``updates``."""
     merged = ops.merge_latest(cards, updates).drop("last_scraped_at", "__old_pc", "__known")
-    return baseline_report(card_feature_rows(merged, fit_category_codes(merged), "pc"))
+    return baseline_report(card_feature_rows(merged, None, "pc"))
 
 
 def refreshed_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:

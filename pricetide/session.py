@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Version of the layout of written outputs; a new layout never reads an old one.
-OUTPUT_LAYOUT = 2
+OUTPUT_LAYOUT = 3
 
 # Row bound under which a side table may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000

@@ -125,15 +125,16 @@ def _read_card_file(spark: SparkSession, path: str) -> DataFrame:
     return typed.select(*known, *[c for c in typed.columns if c not in known])
 
 
-def write_csv(df: DataFrame, path: str, headers: dict[str, str], by: str = "dataset") -> None:
+def write_csv(df: DataFrame, path: str, headers: dict[str, str], by: str = "dataset", keep_others: bool = False) -> None:
     """Write ``df`` as headed CSV, one folder of files for each value of ``by``.
 
     ``headers`` maps file headers to columns; other columns keep their names. Everything
-    at ``path`` is replaced.
+    at ``path`` is replaced; with ``keep_others``, only the files of values that ``df`` has.
     """
     header_of = {column: header for header, column in headers.items()}
     named = df.select(*[F.col(c).alias(header_of.get(c, c)) for c in df.columns])
-    named.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).options(
+    replaced = "dynamic" if keep_others else "static"
+    named.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(by).options(
         quoteAll=True, **CSV_TEXT
     ).csv(path)
 
@@ -165,10 +166,14 @@ def read_update_csv(spark: SparkSession, path: str, dataset: str | None = None)
 def read_series_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Labelled series TSV files as raw lines. ``split`` is ``test`` for files
     whose name contains TEST, else ``train``; ``series_id`` is a hash of the
-    file name and the line, so a repeated line of a file is the same series."""
+    file name, the line and its count so far in the file, so equal lines are separate series
+    and a rerun gives the same ids."""
     lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("__f"))
     lines = lines.where(F.length(F.trim("line")) > 0)
+    lines = lines.groupBy("__f", "line").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__f", "line", F.explode(F.sequence(F.lit(1).cast("long"), "__n")).alias("__copy")
+    )
     split = F.when(F.upper("__f").contains("TEST"), "test").otherwise("train")
     return lines.select(
-        F.xxhash64("__f", "line").alias("series_id"), split.alias("split"), "line"
+        F.xxhash64("__f", "line", "__copy").alias("series_id"), split.alias("split"), "line"
     ).select(*[F.col(f.name).cast(f.dataType) for f in SERIES_LINES_SCHEMA.fields])

@@ -45,10 +45,13 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None if there is no such path. Any other fault is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class BatchLog:

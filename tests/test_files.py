@@ -7,7 +7,7 @@ from pricetide.operators.cards import price_points, reduce_cards
 from pricetide.operators.series import parse_lines, valid_series
 from pricetide.plans.csv_jobs import run_csv_folder
 from pricetide.session import work_root
-from pricetide.sources.files import CARD_HEADERS, read_card_csv, read_series_tsv, read_update_csv
+from pricetide.sources.files import CARD_HEADERS, CSV_TEXT, read_card_csv, read_series_tsv, read_update_csv, write_csv
 
 
 def test_card_csv(spark, tmp_path):
@@ -51,7 +51,7 @@ def test_series_tsv(spark, tmp_path):
     (tmp_path / "S_TEST.tsv").write_text("\t".join(["-1.0000000e+00"] + ["0.25"] * 128) + "\n")
     lines = read_series_tsv(spark, str(tmp_path / "*.tsv"))
     series = valid_series(parse_lines(lines)).collect()
-    assert sorted((s.split, s.label) for s in series) == [("test", -1), ("train", 1)]
+    assert sorted((s.split, s.label) for s in series) == [("test", -1), ("train", 1), ("train", 1)]
 
 
 def test_a_damaged_file_is_set_aside(spark, tmp_path):
@@ -67,3 +67,14 @@ def test_a_damaged_file_is_set_aside(spark, tmp_path):
     assert {r.dataset for r in report.select("dataset").distinct().collect()} == {"players_2021"} and report.count() == 400
     listed = spark.read.parquet(f"{work_root(spark, str(tmp_path))}/csv_folder/skipped_files").collect()
     assert {r.file.rsplit("/", 1)[-1]: r.reason[:9] for r in listed} == {"players_2022.csv.gz": "cannot be", "notes.csv": "no Player"}
+
+
+def test_an_export_keeps_the_files_of_other_datasets(spark, tmp_path):
+    path = f"{tmp_path}/export"
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "dataset string, name string")
+    write_csv(rows(("a", "x"), ("b", "y")), path, {"Name": "name"}, keep_others=True)
+    write_csv(rows(("b", "z, 1")), path, {"Name": "name"}, keep_others=True)
+    read = lambda: sorted(tuple(r) for r in spark.read.options(**CSV_TEXT).csv(path).select("dataset", "Name").collect())
+    assert read() == [("a", "x"), ("b", "z, 1")]
+    write_csv(rows(("b", "w")), path, {"Name": "name"})
+    assert read() == [("b", "w")]

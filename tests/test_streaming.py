@@ -3,10 +3,12 @@ out of order and one file delivered twice."""
 
 import os
 import tempfile
+from datetime import datetime
 
 from pricetide.plans import stream_jobs, update_jobs
+from pricetide.schemas import PRICE_UPDATES_SCHEMA
 from pricetide.sources.tables import read_price_updates
-from tests.helpers import normalised
+from tests.helpers import card_rows, normalised, pack
 
 
 def _deliver(updates, names, folder, start):
@@ -53,3 +55,22 @@ def test_streams_equal_batch_across_restarts(spark, sf0001):
     # A rerun finds no new files and returns the same table.
     again = stream_jobs.stream_upsert_prices(spark, folder).toPandas()
     assert normalised(again).equals(normalised(streamed))
+
+
+def test_a_dataset_left_without_prices_has_no_report(spark, tmp_path):
+    priced = pack([("Oct 1, 2021", 500), ("Oct 2, 2021", 700)])
+    card_rows(spark, [
+        {"dataset": d, "player_id": 1, "name": "N", "scrape_date": "2021-10-03", "pc_prices": priced} for d in ("a", "b")
+    ]).write.parquet(f"{tmp_path}/cards.parquet")
+    update = {"batch_file": "u1", "dataset": "a", "player_id": 1, "new_pc_prices": "[]",
+              "scraped_at": datetime(2021, 11, 1), "loaded_at": datetime(2021, 11, 1)}
+    first = [tuple({**update, "dataset": "b", "new_pc_prices": priced}.get(c) for c in PRICE_UPDATES_SCHEMA.names)]
+    spark.createDataFrame(first, PRICE_UPDATES_SCHEMA).write.parquet(f"{tmp_path}/price_updates_1.parquet")
+    before = stream_jobs.stream_trade_report(spark, str(tmp_path))
+    assert sorted(r.dataset for r in before.collect()) == ["a", "b"]
+    spark.createDataFrame([tuple(update.get(c) for c in PRICE_UPDATES_SCHEMA.names)], PRICE_UPDATES_SCHEMA).write.parquet(
+        f"{tmp_path}/price_updates_2.parquet"
+    )
+    after = stream_jobs.stream_trade_report(spark, str(tmp_path))
+    assert [r.dataset for r in after.collect()] == ["b"]
+    assert sorted(r.dataset for r in before.collect()) == ["a", "b"]  # an earlier result can still be read
