@@ -14,12 +14,13 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.ml.boosting import Boosting, boost, forecast
+from pricetide.operators.ranking import row_number_within
 from pricetide.schemas import CARD_KEY, MODEL_FEATURES
-from pricetide.session import broadcast_if_small
+from pricetide.session import broadcast_if_small, checkpointed
 
 GROUP_SALT = 5
 
@@ -76,6 +77,26 @@ def fit_fair_models(cards: DataFrame, cfg: FairPriceConfig) -> dict[tuple[str, i
     return {(m.dataset, m.estimated): pickle.loads(m.trees) for m in models}
 
 
+def _estimate(models: dict[tuple[str, int], list], cfg: FairPriceConfig, keys: list[tuple[str, int]], x: np.ndarray) -> np.ndarray:
+    """The price of each row of ``x`` by the model of its (dataset, group); NaN where there is none."""
+    prices = np.full(len(x), np.nan)
+    rows_of: dict[tuple, list[int]] = {}
+    for row, key in enumerate(keys):
+        rows_of.setdefault(key, []).append(row)
+    for key, rows in rows_of.items():
+        if key in models:
+            prices[rows] = np.exp(forecast(models[key], cfg.learning_rate, x[rows]))
+    return prices
+
+
+def _grouped_features(cards: DataFrame, cfg: FairPriceConfig) -> DataFrame:
+    return with_groups(cards.select(*CARD_KEY, "current_price", *[F.col(c).cast("double") for c in MODEL_FEATURES]), cfg.groups)
+
+
+def _keys(batch: pa.RecordBatch) -> list[tuple[str, int]]:
+    return list(zip(batch["dataset"].to_pylist(), batch["group"].to_pylist()))
+
+
 def fair_prices(cards: DataFrame, cfg: FairPriceConfig = FairPriceConfig()) -> DataFrame:
     """Estimated price and premium of every card.
 
@@ -83,19 +104,13 @@ def fair_prices(cards: DataFrame, cfg: FairPriceConfig = FairPriceConfig()) -> D
     dataset, player_id, current_price, fair_price and premium, the share by which the price exceeds the estimate. The only
     card of a dataset has neither.
     """
-    grouped = with_groups(cards.select(*CARD_KEY, "current_price", *[F.col(c).cast("double") for c in MODEL_FEATURES]), cfg.groups)
+    grouped = _grouped_features(cards, cfg)
     models = cards.sparkSession.sparkContext.broadcast(fit_fair_models(grouped, cfg))
 
     def estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.column_stack([batch[c].to_numpy() for c in MODEL_FEATURES])
-            prices = np.full(batch.num_rows, np.nan)
-            rows_of: dict[tuple, list[int]] = {}
-            for row, key in enumerate(zip(batch["dataset"].to_pylist(), batch["group"].to_pylist())):
-                rows_of.setdefault(key, []).append(row)
-            for key, rows in rows_of.items():
-                if key in models.value:
-                    prices[rows] = np.exp(forecast(models.value[key], cfg.learning_rate, x[rows]))
+            prices = _estimate(models.value, cfg, _keys(batch), x)
             yield pa.RecordBatch.from_arrays(
                 [batch["dataset"], batch["player_id"], batch["current_price"], pa.array(prices, from_pandas=True)],
                 names=["dataset", "player_id", "current_price", "fair_price"],
@@ -103,3 +118,56 @@ def fair_prices(cards: DataFrame, cfg: FairPriceConfig = FairPriceConfig()) -> D
 
     priced = grouped.mapInArrow(estimated, "dataset string, player_id long, current_price double, fair_price double")
     return priced.withColumn("premium", F.when(F.col("fair_price") > 0, F.col("current_price") / F.col("fair_price") - 1))
+
+
+def with_donors(cards: DataFrame) -> DataFrame:
+    """Add ``other_<feature>``: the features of another card of the dataset, each card giving its own to exactly one.
+
+    Cards are numbered in two pseudo-random orders, and those with the same number are paired.
+    """
+
+    def numbered(rows: DataFrame, salt: int) -> DataFrame:
+        return row_number_within(rows, ["dataset"], [F.xxhash64(F.lit(GROUP_SALT + salt), "player_id"), F.col("player_id")], "__place")
+
+    donors = cards.select(*CARD_KEY, *[F.col(c).alias(f"other_{c}") for c in MODEL_FEATURES])
+    return numbered(cards, 2).join(numbered(donors, 3).drop("player_id"), ["dataset", "__place"]).drop("__place")
+
+
+def price_drivers(cards: DataFrame, cfg: FairPriceConfig = FairPriceConfig()) -> DataFrame:
+    """How much worse the estimates of ``fair_prices`` get when one feature is shuffled among a dataset's cards.
+
+    Returns one row per dataset and feature: dataset, feature, base_error and shuffled_error (mean absolute errors),
+    importance (their difference) and rank. The models are not fitted again. The only card of a dataset has no
+    estimate, so such datasets have no rows.
+    """
+    grouped = checkpointed(_grouped_features(cards, cfg))
+    models = cards.sparkSession.sparkContext.broadcast(fit_fair_models(grouped, cfg))
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, price = _keys(batch), batch["current_price"].to_numpy()
+            x = np.column_stack([batch[c].to_numpy() for c in MODEL_FEATURES])
+            base = np.abs(price - _estimate(models.value, cfg, keys, x))
+            known = ~np.isnan(base)
+            dataset = np.array([d for d, _ in keys], dtype=object)
+            for i, feature in enumerate(MODEL_FEATURES):
+                shuffled = x.copy()
+                shuffled[:, i] = batch[f"other_{feature}"].to_numpy()
+                added = np.abs(price - _estimate(models.value, cfg, keys, shuffled)) - base
+                for d in set(dataset[known]):
+                    of = known & (dataset == d)
+                    yield pa.RecordBatch.from_pylist([{
+                        "dataset": d, "feature": feature, "cards": int(of.sum()), "base": float(base[of].sum()), "added": float(added[of].sum()),
+                    }])
+
+    sums = with_donors(grouped).mapInArrow(errors, "dataset string, feature string, cards long, base double, added double")
+    means = sums.groupBy("dataset", "feature").agg(
+        (F.sum("base") / F.sum("cards")).alias("base_error"), (F.sum("added") / F.sum("cards")).alias("importance")
+    )
+    # Sums taken in another order may differ in their last digit, so one feature's base serves all.
+    whole = Window.partitionBy("dataset")
+    means = means.withColumn("base_error", F.max("base_error").over(whole))
+    rank = F.row_number().over(whole.orderBy(F.col("importance").desc(), "feature"))
+    return means.select(
+        "dataset", "feature", "base_error", (F.col("base_error") + F.col("importance")).alias("shuffled_error"), "importance", rank.alias("rank")
+    )

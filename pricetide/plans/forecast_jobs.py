@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.ml import trees
 from pricetide.ml.fair import fair_prices as estimate_fair_prices
+from pricetide.ml.fair import price_drivers as rank_price_drivers
 from pricetide.operators.backtest import daily_actions, trades
 from pricetide.operators.cards import price_points
 from pricetide.operators.encoding import codes_for_others
@@ -111,6 +112,12 @@ def fair_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimate_fair_prices(checkpointed(with_current_price(rows)))
 
 
+def price_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which attributes the fair price of a dataset's cards depends on most."""
+    rows = feature_card_rows(reduced_cards(spark, tables_dir))
+    return rank_price_drivers(checkpointed(with_current_price(rows)))
+
+
 def backtest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What following the baseline trade report day by day would have earned after tax.
 
