@@ -11,6 +11,7 @@ Measures of the text's form are built from SQL functions, and so is the score.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pricetide.llm.linear import fit_logistic, sigmoid
 from pricetide.llm.text import count_of, only, words
 from pricetide.session import checkpointed
 
-TRAINING_ROWS = 20_000  # of each kind, positive and unlabelled, at most
+TRAINING_ROWS = 20_000  # of each kind, positive and unlabelled, that the weights are fitted on at most
 
 
 # Character classes that are rare in good texts: symbols, shouts, separators.
@@ -62,23 +63,35 @@ class Model:
     prior: float
 
     def score(self, measures: Column) -> Column:
-        terms = [F.get(measures, k) * F.lit(w) for k, w in enumerate(self.weights)]
-        total = F.lit(self.intercept)
-        for term in terms:
-            total = total + term
-        return 1.0 / (1.0 + F.exp(-total))
+        return 1.0 / (1.0 + F.exp(-linear(measures, self.weights, self.intercept)))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of positives among unlabelled rows, from scores of both.
+def linear(measures: Column, weights: Iterable[float], intercept: float) -> Column:
+    """The weighted sum of the measures, plus the intercept."""
+    total = F.lit(float(intercept))
+    for k, w in enumerate(weights):
+        total = total + F.get(measures, k) * F.lit(float(w))
+    return total
 
-    No part of the unlabelled scores can hold fewer rows than its positives, so the
+
+def estimate_prior(positive: np.ndarray, scored: DataFrame) -> float:
+    """Share of good texts among all rows of ``scored`` (score), from the scores of trusted good texts.
+
+    No part of the scores can hold fewer rows than its good texts, so the
     smallest ratio of the two shares above any threshold bounds the prior. Thresholds
-    that leave under a tenth of the positives are too noisy to count.
+    that leave under a tenth of the good texts are too noisy to count.
     """
     cuts = np.quantile(positive, np.linspace(0.0, 0.9, 46))
-    above = lambda scores: 1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
-    return float(np.clip((above(unlabelled) / np.maximum(above(positive), 1e-9)).min(), 0.05, 0.98))
+    good = 1 - np.searchsorted(np.sort(positive), cuts) / len(positive)
+    above = scored.agg(*[F.avg((F.col("score") >= F.lit(float(c))).cast("double")) for c in cuts]).first()
+    return float(np.clip((np.array(above) / np.maximum(good, 1e-9)).min(), 0.05, 0.98))
+
+
+def moments(measured: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of each of the ``width`` measures over all rows."""
+    parts = [F.get("form", k) for k in range(width)]
+    found = np.array(measured.agg(*map(F.avg, parts), *map(F.stddev_pop, parts)).first(), float)
+    return found[:width], found[width:]
 
 
 def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.03) -> np.ndarray:
@@ -107,19 +120,22 @@ def _sample(rows: DataFrame, limit: int, seed: int) -> np.ndarray:
 
 
 def fit(measured: DataFrame, positives: DataFrame, limit: int = TRAINING_ROWS, seed: int = 3) -> Model:
-    """Fit on bounded samples of ``measured`` (doc_id, form), given the ids of trusted good texts.
+    """Fit a model on ``measured`` (doc_id, form), given the ids of trusted good texts.
 
-    Without positives there is nothing to learn, and every text scores a half.
+    Mean and spread of the measures and the share of good texts come from all rows; the weights are
+    fitted on at most ``limit`` good and ``limit`` unlabelled texts. Without positives there is nothing to learn, and every text scores a half.
     """
     good = _sample(measured.join(positives.select("doc_id").distinct(), "doc_id"), limit, seed)
     mixed = _sample(measured, limit, seed + 1)
     if not len(good) or not len(mixed):
         return Model((), 0.0, 0.5)
-    centre, spread = mixed.mean(0), np.maximum(mixed.std(0), 1e-3)
+    centre, spread = moments(measured, good.shape[1])
+    spread = np.maximum(spread, 1e-3)
     p, u = ((x - centre) / spread for x in (good, mixed))
     # A plain classifier of marked against unlabelled ranks the rows for the prior.
     marked = fit_logistic(np.vstack([p, u]), np.repeat([1.0, 0.0], [len(p), len(u)]))
-    prior = estimate_prior(p @ marked[:-1], u @ marked[:-1])
+    slopes = marked[:-1] / spread
+    prior = estimate_prior(good @ slopes, measured.select(linear(F.col("form"), slopes, 0.0).alias("score")))
     w = fit_nnpu(p, u, prior)
     return Model(tuple((w[:-1] / spread).tolist()), float(w[-1] - (w[:-1] * centre / spread).sum()), prior)
 

@@ -25,13 +25,13 @@ BOILERPLATE = (
 
 STRETCH = 100  # words among which distinct ones are counted, as their share falls with the length of any text
 
-NOTICE_WORDS = 60  # a longer line is text, even if it mentions one of these
+NOTICE_WORDS = 60  # a line with fewer of these phrases than one for so many words is text that mentions them
 
 # A document stays if at least this share of its characters survives the line rules.
 MIN_KEPT_SHARE = 0.5
 
 WINDOW = 8  # words in a window when looking for repeated passages
-_PLACE_BITS = 24  # places of words in a text; the rest of a packed number is hash
+PLACE_BITS = 24  # of a packed number, for the place of a word in its text; the rest is hash
 
 
 def distinct_by_stretch(parts: Column) -> Column:
@@ -47,7 +47,8 @@ def line_fails(line: Column) -> Column:
     exclamation and question marks than a third of the words. Navigation: at
     least two separators (``|``, ``»``, ``>``), one for every four words or more; or
     in a line of ten words or more, at most a quarter are distinct within their
-    stretch of ``STRETCH`` words. Boilerplate: a known notice.
+    stretch of ``STRETCH`` words. Boilerplate: a phrase of known notices for every
+    ``NOTICE_WORDS`` words or fewer.
     """
     def judged(found: Column) -> Column:
         parts, marks = found["parts"], found["marks"]
@@ -58,21 +59,22 @@ def line_fails(line: Column) -> Column:
         menu = (separators >= 2) & (separators * 4 >= n)
         # Stretches hold no fewer distinct words than the line, so most lines need no look at them.
         monotone = (n >= 10) & (F.size(F.array_distinct(parts)) * 4 <= n) & (distinct_by_stretch(parts) * 4 <= n)
-        notice = (n <= NOTICE_WORDS) & line.rlike(BOILERPLATE)
+        notice = F.regexp_count(line, F.lit(BOILERPLATE)) * NOTICE_WORDS >= n
         return (n > 0) & (((n > 2) & (symbols | shouting)) | menu | monotone | notice)
 
     return let(F.struct(words(line).alias("parts"), only(line, f"{SYMBOLS}!?»").alias("marks")), judged)
 
 
-def repeated_words(text_words: Column, window: int = WINDOW) -> Column:
+def repeated_words(text_words: Column, window: int = WINDOW, place_bits: int = PLACE_BITS) -> Column:
     """How many words lie in a window of ``window`` words that occurs twice or more.
 
     Windows are hashed, packed with their places into one array of numbers and
     sorted, so that equal windows become neighbours; the places of those are
     sorted again to count the words they cover, each once. The full hashes are
-    compared before two windows count as equal. Texts may hold 16 million words.
+    compared before two windows count as equal. Texts with more places than ``place_bits``
+    can number keep hash and place apart, which takes more memory.
     """
-    place_mask = (1 << _PLACE_BITS) - 1
+    place_mask = (1 << place_bits) - 1
 
     def of_hashes(h: Column) -> Column:
         ends = F.transform(
@@ -80,20 +82,32 @@ def repeated_words(text_words: Column, window: int = WINDOW) -> Column:
             lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(window)]),
         )
         # Most texts repeat no window, which a set tells at once.
-        return let(ends, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("bigint")).otherwise(of_windows(w)))
+        return let(ends, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("bigint")).otherwise(
+            F.when(F.size(w) <= 1 << place_bits, of_windows(w)).otherwise(of_many_windows(w))
+        ))
 
     def of_windows(w: Column) -> Column:
         packed = F.transform(
-            w, lambda x, i: F.shiftleft(F.shiftright(x, _PLACE_BITS), _PLACE_BITS).bitwiseOR(i.cast("bigint"))
+            w, lambda x, i: F.shiftleft(F.shiftright(x, place_bits), place_bits).bitwiseOR(i.cast("bigint"))
         )
         return let(F.sort_array(packed), lambda s: twins(w, s))
 
+    def of_many_windows(w: Column) -> Column:
+        pairs = F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
+
+        def equal_ones(s: Column) -> Column:
+            same = lambda x, i: F.coalesce(x["hash"] == F.get(s, i)["hash"], F.lit(False))
+            found = F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1))
+            return let(F.sort_array(F.transform(found, lambda x: x["place"])), covered)
+
+        return let(pairs, equal_ones)
+
     def twins(w: Column, s: Column) -> Column:
         def place(x: Column) -> Column:
             return x.bitwiseAND(F.lit(place_mask)).cast("int")
 
         def same(x: Column, y: Column) -> Column:
-            near = F.shiftright(x.bitwiseXOR(y), _PLACE_BITS) == 0
+            near = F.shiftright(x.bitwiseXOR(y), place_bits) == 0
             return F.coalesce(near & (F.get(w, place(x)) == F.get(w, place(y))), F.lit(False))
 
         found = F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1)))

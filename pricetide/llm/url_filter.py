@@ -25,7 +25,7 @@ UNWANTED = tuple(
     " payday pharmacy phishing pills poker popup porn porno replica roulette sex sexy slots spam spyware sweepstakes torrent"
     " track tracker tracking viagra warez win winner xxx".split()
 )
-LONGEST_WORD = 24
+LONGEST_WORD = 63  # no part of a host name between two dots may be longer
 SEEDED = 0.2  # part of an unwanted site's words that comes from the list; the rest is ordinary
 PRIOR = 0.1  # share of unwanted sites
 
@@ -79,9 +79,11 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
 
 
 def _host_words(hosts: DataFrame, counts: DataFrame, total: int, unwanted: tuple[str, ...]) -> DataFrame:
-    """The words of every host: host, words. Only counts of strings inside a name reach its row.
-    Listed words count as seen once even if no page has them."""
-    names = hosts.select(F.explode(F.split("host", r"[^a-z0-9]+")).alias("name")).filter("name != ''").distinct()
+    """The words of every host: host_key (its MD5), words. Only counts of strings inside a name reach its row.
+    Listed words count as seen once even if no page has them. Runs of letters too long for a host are split in pieces."""
+    pieces = F.regexp_extract_all("host", F.lit(f"[a-z0-9]{{1,{LONGEST_WORD}}}"), F.lit(0))
+    each = hosts.select(F.md5("host").alias("host_key"), pieces.alias("pieces")).select("host_key", F.posexplode("pieces").alias("place", "name"))
+    names = each.select("name").distinct()
     places = F.sequence(F.lit(1), F.length("name"))
     inside = F.flatten(F.transform(places, lambda s: F.transform(
         F.sequence(F.lit(1), F.least(F.length("name") - s + 1, F.lit(LONGEST_WORD))), lambda k: F.substring("name", s, k)
@@ -96,8 +98,7 @@ def _host_words(hosts: DataFrame, counts: DataFrame, total: int, unwanted: tuple
             yield pd.Series([segment(n, dict(c), total) for n, c in zip(names, found)])
 
     split_names = grouped.select("name", split("name", "counts").alias("words"))
-    each = hosts.select("host", F.posexplode(F.split("host", r"[^a-z0-9]+")).alias("place", "name"))
-    return each.join(split_names, "name").groupBy("host").agg(
+    return each.join(split_names, "name").groupBy("host_key").agg(
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("place", "words"))), lambda x: x["words"])).alias("words")
     )
 
@@ -130,7 +131,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = (), unwanted: tuple[str, .
         F.col("words"), F.lit(math.log(PRIOR / (1 - PRIOR))), lambda s, w: s + F.coalesce(F.try_element_at(listed, w), F.lit(weights[""]))
     )
     judged = (
-        urls.join(hosts, "host", "left")
+        urls.withColumn("host_key", F.md5("host")).join(hosts, "host_key", "left")
         .select("page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("r"), every.alias("words"))
         .withColumn("score", score)
     )
