@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions.history import parse_history
 from pricetide.ml import trees
 from pricetide.ml.fair import fair_prices as estimate_fair_prices
 from pricetide.ml.fair import price_drivers as rank_price_drivers
@@ -19,6 +20,7 @@ from pricetide.operators.cards import price_points
 from pricetide.operators.encoding import codes_for_others
 from pricetide.operators.metrics import regression_metrics
 from pricetide.operators.outcomes import next_new_prices
+from pricetide.operators.outlook import outlook
 from pricetide.operators.report import with_current_price
 from pricetide.operators.updates import merge_latest
 from pricetide.plans.card_jobs import feature_card_rows, reduced_cards
@@ -67,6 +69,21 @@ def forecast_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_outlook(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Each card's PC price on every one of the coming ``days`` days: a forecast, and the range from low to
+    high that should hold the price nine times in ten.
+
+    All is learned from the card table. Later price updates only tell the actual price, null until it is known.
+    """
+    histories = read_cards(spark, tables_dir).select(*CARD_KEY, "scrape_date", "pc_prices")
+    merged = merge_latest(histories, read_price_updates(spark, tables_dir)).where("__known")
+    later = merged.select(*CARD_KEY, parse_history(F.col("pc_prices"))["entries"].alias("later"))
+    forecasts = outlook(reduced_cards(spark, tables_dir, ["pc_prices"]), days)
+    price = F.get("later", F.col("length") + F.col("days_ahead") - 1)["price"]
+    columns = ["days_ahead", "last_price", "forecast", "low", "high"]
+    return forecasts.join(later, CARD_KEY, "left").select(*CARD_KEY, *columns, F.when(price > 0, price).alias("actual"))
+
+
 def cross_dataset_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each dataset's saved tree model forecasts the training rows of every other dataset.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.operators.alerts import ALERT_COLUMNS, price_alerts
 from pricetide.operators.cards import price_points
 from pricetide.operators.features import card_feature_rows
 from pricetide.operators.report import REPORT_COLUMNS, baseline_report
@@ -150,6 +151,32 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raise an alert, once, for each new PC price move worth trading, as update files stream in.
+
+    Moves on dates that the card table already knows are old. A micro-batch adds the alerts that no earlier one
+    raised; none is ever taken back, and neither the order of files nor a second delivery changes them.
+    """
+    cards = read_cards(spark, tables_dir)
+    root = _state_folder(spark, tables_dir, "alerts", cards)
+    alerts = BatchLog(spark, f"{root}/alerts")
+    known = price_points(reduced_cards(spark, tables_dir, [HISTORY_COLUMN["pc"]]), ["pc"]).select(*CARD_KEY, "date")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        found = price_alerts(batch, UPDATE_COLUMN["pc"]).join(known, [*CARD_KEY, "date"], "left_anti").select(*ALERT_COLUMNS)
+        raised = alerts.read()
+        if raised is not None:
+            # A batch that is run again after a failure must not take its own alerts for earlier ones.
+            found = found.subtract(raised.where(F.col("batch_id") < batch_id).select(*ALERT_COLUMNS))
+        alerts.write(found, batch_id)
+
+    run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
+    raised = alerts.read()
+    if raised is None:
+        return price_alerts(spark.createDataFrame([], PRICE_UPDATES_SCHEMA), UPDATE_COLUMN["pc"])
+    return raised.select(*ALERT_COLUMNS)
+
+
 def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the ranked trade report current as update files stream in.
 
