@@ -18,7 +18,7 @@ from pricetide.sources.tables import read_table
 URL_RULES = (
     url_filter.Rule("org", "/", "allow"),
     url_filter.Rule("example.org", "/es/", "block"),
-    url_filter.Rule("example.org", "/en/1", "allow"),
+    url_filter.Rule("example.org", "/en/1", "block"),
     url_filter.Rule("com", "/fr/", "allow"),
     url_filter.Rule("com", "/de/", "block"),
 )
