@@ -94,6 +94,32 @@ def test_rows_with_equal_features_weigh_as_much_as_single_rows():
     assert np.abs(single - y).max() < 1
 
 
+def test_sums_left_over_for_a_larger_node_split_it_as_its_rows_do():
+    # Made-up numbers. Every leaf holds the mean of its rows, and its parent's split has the greatest gain.
+    r = np.random.default_rng(2)
+    x, weight = r.integers(0, 30, (2000, 4)).astype(float), r.integers(0, 4, 2000).astype(float)
+    y = x[:, 0] * x[:, 1] + r.normal(0, 1, 2000)
+    how = Boosting(0.1, 12, 25, feature_share=1.0)
+    tree, values = next(boost(x, weight, y, how))
+    assert np.allclose(tree.predict(x), values)
+
+    def check(node, rows, depth):
+        def gain(left):
+            sides = [weight[left].sum(), weight[rows & ~left].sum()]
+            return sum((weight[s] @ y[s]) ** 2 / w for s, w in zip((left, rows & ~left), sides)) if min(sides) >= 25 else -np.inf
+
+        gains = [gain(rows & (x[:, f] <= t)) for f in range(4) for t in range(29)]
+        if tree.left[node] == node:
+            assert tree.value[node] == pytest.approx(weight[rows] @ y[rows] / weight[rows].sum())
+            assert depth == 12 or max(gains) <= (weight[rows] @ y[rows]) ** 2 / weight[rows].sum() * (1 + 1e-6)
+            return 1
+        left = rows & (x[:, tree.feature[node]] <= tree.threshold[node])
+        assert gain(left) == pytest.approx(max(gains))
+        return check(tree.left[node], left, depth + 1) + check(tree.right[node], rows & ~left, depth + 1)
+
+    assert check(0, np.ones(2000, bool), 0) > 40
+
+
 def test_large_datasets_are_tuned_on_a_sample(spark):
     columns = [F.col("id").cast("double").alias(c) for c in trees.MODEL_FEATURES]
     rows = spark.range(2000).select(
