@@ -78,3 +78,12 @@ def test_an_export_keeps_the_files_of_other_datasets(spark, tmp_path):
     assert read() == [("a", "x"), ("b", "z, 1")]
     write_csv(rows(("b", "w")), path, {"Name": "name"})
     assert read() == [("b", "w")]
+
+
+def test_written_csv_files_stay_small(spark, tmp_path):
+    rows = spark.range(25_000).coalesce(1).selectExpr("id", "concat('a\\n', id) AS name", "'d' AS dataset")
+    write_csv(rows, str(tmp_path / "out"), {"Player ID": "id"})
+    files = list((tmp_path / "out" / "dataset=d").glob("*.csv"))
+    assert len(files) == 3
+    back = spark.read.options(**CSV_TEXT).csv(str(tmp_path / "out"))
+    assert back.selectExpr("count(*)", "count(DISTINCT `Player ID`, name)").first() == (25_000, 25_000)
