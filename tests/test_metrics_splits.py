@@ -69,3 +69,9 @@ def test_holdout_takes_the_lowest_numbers_of_each_group(spark, groups):
     for members in found.values():
         held = math.ceil(len(members) / 4)
         assert [role for *_, role in sorted(members)] == ["test"] * held + ["train"] * (len(members) - held)
+
+
+def test_readers_of_a_split_do_not_search_for_its_cut_again(spark):
+    rows = spark.range(40).selectExpr("'d' AS dataset", "id AS player_id", "0 AS pos")
+    plan = holdout_roles(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
