@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
-from pricetide.functions.history import parse_history
+from pricetide.functions.exprs import with_computed
+from pricetide.functions.history import parse_history, with_history
+from pricetide.operators.features import labelled_points
 
 
 def parse(spark, cells):
@@ -50,3 +52,13 @@ def test_pack_then_parse_is_identity(spark):
     [(status, entries)] = parse(spark, [pack(points)])
     assert status == "ok"
     assert [(e[1], e[2]) for e in entries] == points
+
+
+def test_histories_are_parsed_once_however_often_filters_use_them(spark):
+    cards = spark.createDataFrame([(1, "['Oct 1, 2021', 5, 'Oct 2, 2021', 7]"), (2, "[]"), (3, None)], "i int, cell string")
+    points = with_history(cards, "cell", "h").where(F.col("h.status").isin("ok", "empty"))
+    points = with_computed(points, "kept", labelled_points(F.col("h.entries"))).where(F.size("kept") > 0)
+    rows = points.select("i", F.inline("kept")).where(F.col("price_change").isNotNull())
+    assert [(r.i, r.pos, r.price_change) for r in rows.collect()] == [(1, 0, -2.0)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
