@@ -127,3 +127,15 @@ def test_large_datasets_are_tuned_on_a_sample(spark):
     )
     assert trees.tuning_sample(rows, trees.TreeConfig()).count() == 2000
     assert 400 < trees.tuning_sample(rows, trees.TreeConfig(tuning_rows=500)).count() < 600
+
+
+def test_every_fold_and_learning_rate_is_searched_in_a_partition_of_its_own(spark):
+    rows = spark.range(60).select(
+        F.concat(F.lit("d"), F.floor(F.sqrt("id")).cast("string")).alias("dataset"), F.col("id").alias("player_id")
+    )
+    tasks = trees.tuning_tasks(rows, trees.TreeConfig()).withColumn("partition", F.spark_partition_id())
+    cells = tasks.select("partition", "dataset", "held_out", "learning_rate").distinct().collect()
+    assert len(cells) == len({c.partition for c in cells}) == 8 * 5 * 3
+    # The largest dataset is first.
+    assert {c.dataset for c in cells if c.partition < 15} == {"d6"}
+    assert tasks.count() == 60 * 5 * 3
