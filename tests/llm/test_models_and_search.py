@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from pricetide.llm import quality_model, search, toxicity, url_filter
@@ -75,6 +76,25 @@ def test_hits_are_the_same_in_one_wave_and_in_several(table, prose):
     assert len(hits[0]) == 45 * 5 and hits[0] == [(q, r, d, s.expected) for q, r, d, s in hits[1]]
 
 
+def test_frequent_terms_are_scored_without_their_postings(monkeypatch):
+    """Terms 0 to 19 are in every second document or more, the others in one of fifty."""
+    monkeypatch.setattr(search, "TOGETHER", 3)
+    random, size = np.random.default_rng(5), 400
+    held = random.random((size, 220)) < np.where(np.arange(220) < 20, 0.6, 0.01)
+    held[300:310] = held[7]  # equal documents tie
+    rows, terms = np.nonzero(held)
+    lengths = held.sum(axis=1)
+    places = [np.flatnonzero(h) for h in held[:10]]
+    asked = search.Queries(np.arange(10), np.arange(220), random.random(220) + 0.1, places)
+    shard = search.Shard(np.arange(size), lengths, rows, terms, np.ones(len(rows), int), asked, lengths.mean())
+    assert len(shard.docs) < len(rows) / 4
+    norm = search.K1 * (1 - search.B + search.B * lengths / lengths.mean())
+    for query, (ids, scores) in enumerate(shard.best(places, 5, np.zeros(10))):
+        want = (held[:, places[query]] * asked.idf[places[query]]).sum(axis=1) * (search.K1 + 1) / (1 + norm)
+        assert list(ids) == list(np.lexsort((np.arange(size), -want.round(9)))[:5])
+        assert scores == pytest.approx(want[ids])
+
+
 def test_urls_go_by_the_longest_rule_then_by_their_words(spark):
     text = "<p>" + "the garden news of the day and more news for the garden " * 300 + "</p>"
     urls = [
