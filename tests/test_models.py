@@ -11,6 +11,7 @@ from pricetide.ml.boosting import Boosting, boost, forecast
 from pricetide.operators.metrics import regression_metrics
 from pricetide.plans.model_jobs import ModelRun, model_roundtrip, model_trade_report
 from pricetide.schemas import LABEL
+from tests.helpers import card_rows, pack
 
 SMALL = trees.TreeConfig(learning_rates=[0.1, 0.02], max_depths=[3], folds=2, trees=3, min_rows_per_leaf=5)
 
@@ -50,14 +51,17 @@ def test_reloaded_model_predicts_the_same(run, tmp_path):
     assert a.join(b, ["player_id", "pos"]).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] == 0.0
 
 
-def test_roundtrip_fits_each_model_once(spark, sf0001, tmp_path, monkeypatch):
-    cards = spark.read.parquet(f"{sf0001}/cards.parquet")
-    cards.where("dataset = 'players_2023'").write.parquet(f"{tmp_path}/cards.parquet")  # no models are saved for this folder
+def test_roundtrip_fits_each_model_once(spark, tmp_path, monkeypatch):
+    card_rows(spark, [
+        {"dataset": "a", "player_id": k, "scrape_date": "2021-10-31",
+         "pc_prices": pack([(f"Oct {day}, 2021", 1000 + 100 * k + day * day) for day in range(1, 9)])}
+        for k in range(8)
+    ]).write.parquet(f"{tmp_path}/cards.parquet")
     fitted, fit = [], trees.fit_candidate
     monkeypatch.setattr(trees, "fit_candidate", lambda *given: fitted.append(given) or fit(*given))
     (row,) = model_roundtrip(spark, str(tmp_path)).collect()
     assert len(fitted) == 1
-    assert row.rows > 0 and row.max_abs_diff == 0 and row.codes_equal
+    assert row.rows == 8 * 7 and row.max_abs_diff == 0 and row.codes_equal
 
 
 def test_report_actions_follow_tree_forecast(run):
