Pick a history's priced days once (stream_price_alerts)

Symptom: stream_price_alerts took 2,376 CPU seconds per GB of input, and its CPU time grew with power 1.46 of the input.
Evidence: The stage that parses update histories used 101 s of JVM CPU for 40,400 rows. Its plan filtered the whole history again for each pair of successive days, so the work was quadratic in a history's length.
Fix: The days with a price are filtered once per history, and the pairs are made from that list.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1370 -> 695 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 98 -> 28 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 8132 -> 2873 s, shuffle 5.08 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 254 -> 62 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1342 -> 563 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 95 -> 23 s, peak JVM execution memory of a task 286 -> 286 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.decisions import TAX_RATE, min_change
-from pricetide.functions.exprs import shifted_pairs
+from pricetide.functions.exprs import let, shifted_pairs
 from pricetide.functions.history import with_history
 from pricetide.schemas import CARD_KEY
 
@@ -26,10 +26,13 @@ def price_alerts(histories: DataFrame, cell: str) -> DataFrame:
     A move has the date of its later price. Rows without a player_id and malformed histories have none.
     """
     parsed = with_history(histories.where(F.col("player_id").isNotNull()).select(*CARD_KEY, cell), cell, "h")
-    moves = shifted_pairs(
+    moves = let(
         F.filter("h.entries", lambda e: e["price"] > 0),
-        lambda now, later: F.struct(
-            later["date"].alias("date"), now["price"].alias("price_before"), later["price"].alias("price_after")
+        lambda priced: shifted_pairs(
+            priced,
+            lambda now, later: F.struct(
+                later["date"].alias("date"), now["price"].alias("price_before"), later["price"].alias("price_after")
+            ),
         ),
     )
     big = F.filter(moves, lambda m: worth_trading(m["price_before"], m["price_after"]))

@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
 from datetime import datetime
 
 import pytest
 
+from pricetide.operators.alerts import price_alerts
 from pricetide.operators.outlook import outlook
 from pricetide.plans import forecast_jobs, stream_jobs
 from pricetide.schemas import PRICE_UPDATES_SCHEMA
@@ -46,6 +48,20 @@ def test_each_alert_is_raised_once(spark, tmp_path):
     assert got() == sorted(raised)
 
 
+def test_short_and_broken_histories_raise_no_alert(spark):
+    cells = ["[]", None, "['x'", pack([(day(1), 500)]), pack([(day(1), 0), (day(2), 0)]), pack([(day(1), 0), (day(2), 200), (day(3), 300)])]
+    rows = [("a", k, c) for k, c in enumerate(cells)] + [("a", None, cells[-1]), (None, 5, cells[-1]), (None, 5, cells[-1])]
+    got = price_alerts(spark.createDataFrame(rows, "dataset string, player_id long, cell string"), "cell").collect()
+    assert sorted(map(tuple, got), key=str) == [("a", 5, day(3), 200.0, 300.0), (None, 5, day(3), 200.0, 300.0)]
+
+
+def test_priced_days_are_picked_once_per_history(spark):
+    """Picking them again for every pair of days would cost the square of a history's length."""
+    found = price_alerts(spark.createDataFrame([], "dataset string, player_id long, cell string"), "cell")
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"filter\(h#\d+\.entries", plan)) == 1
+
+
 def wandering(seed, days, step):
     r, price = random.Random(seed), 5000.0
     found = []
