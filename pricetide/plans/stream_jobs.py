Leave out changed cards before unpacking histories (stream_price_points)

Symptom: stream_price_points took 1,132 CPU seconds per GB of input and unpacked the histories of most cards twice.
Evidence: The last stage parsed the old histories of all cards and only then dropped the points of cards that updates had changed; it used 25 s of JVM CPU.
Fix: Changed cards are dropped from the card table first, so only the histories that stay are unpacked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1089 -> 648 s, shuffle 1.79 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 1.36 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 4386 -> 2968 s, shuffle 10.88 -> 9.68 GB, spill 2.59 -> 0.00 GB, read 52.61 -> 8.17 GB, longest task 77 -> 43 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 982 -> 806 s, shuffle 1.79 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 1.36 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -140,13 +140,13 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch.unpersist()
 
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
-    base = price_points(reduced_cards(spark, tables_dir, list(HISTORY_COLUMN.values())))
+    base = reduced_cards(spark, tables_dir, list(HISTORY_COLUMN.values()))
     changed = keys_log.read()
     if changed is None:
-        return base
+        return price_points(base)
     latest = changed.groupBy(*CARD_KEY).agg(F.max("batch_id").alias("batch_id"))
     fresh = points_log.read().join(latest, CARD_KEY + ["batch_id"], "left_semi").drop("batch_id")
-    return base.join(latest, CARD_KEY, "left_anti").unionByName(fresh).select(
+    return price_points(base.join(latest, CARD_KEY, "left_anti")).unionByName(fresh).select(
         "dataset", "player_id", "platform", "pos", "date", "price"
     )
 

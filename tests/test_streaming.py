@@ -74,3 +74,37 @@ def test_a_dataset_left_without_prices_has_no_report(spark, tmp_path):
     after = stream_jobs.stream_trade_report(spark, str(tmp_path))
     assert [r.dataset for r in after.collect()] == ["b"]
     assert sorted(r.dataset for r in before.collect()) == ["a", "b"]  # an earlier result can still be read
+
+
+def _update_file(spark, folder, number, rows):
+    """An update file scraped on day ``number`` of November; unspecified columns are null."""
+    at = datetime(2021, 11, number)
+    common = {"batch_file": f"u{number}", "dataset": "a", "scraped_at": at, "loaded_at": at}
+    spark.createDataFrame(
+        [tuple({**common, **r}.get(c) for c in PRICE_UPDATES_SCHEMA.names) for r in rows], PRICE_UPDATES_SCHEMA
+    ).write.parquet(f"{folder}/price_updates_{number}.parquet")
+
+
+def test_points_of_changed_cards_are_replaced_before_unpacking(spark, tmp_path):
+    cell = lambda *prices: pack([(f"Oct {k}, 2021", p) for k, p in enumerate(prices, 1)])
+    card_rows(spark, [
+        {"dataset": "a", "player_id": 1, "scrape_date": "2021-10-03", "pc_prices": cell(1, 2, 3), "ps_prices": cell(4)},
+        {"dataset": "a", "player_id": 2, "scrape_date": "2021-10-03", "pc_prices": cell(5)},
+        {"dataset": "a", "player_id": 2, "scrape_date": "2021-10-04", "pc_prices": cell(6), "xbox_prices": "broken"},
+        {"dataset": "a", "player_id": None, "scrape_date": "2021-10-03", "pc_prices": cell(7)},
+        {"dataset": "a", "player_id": None, "scrape_date": "2021-10-03", "pc_prices": cell(7)},
+        {"dataset": "b", "player_id": 1, "scrape_date": "2021-10-03", "pc_prices": "[]"},
+    ]).write.parquet(f"{tmp_path}/cards.parquet")
+    points = lambda: stream_jobs.stream_price_points(spark, str(tmp_path))
+    got = lambda: sorted(((r.player_id or 0), r.platform, r.pos, r.price) for r in points().collect())
+
+    _update_file(spark, tmp_path, 2, [{"player_id": 1, "new_pc_prices": cell(8)}, {"player_id": None, "new_pc_prices": cell(9)}])
+    unnamed, kept = (0, "pc", 0, 7.0), (1, "ps", 0, 4.0)
+    assert got() == [unnamed, (1, "pc", 0, 8.0), kept, (2, "pc", 0, 6.0)]
+    # The first card comes again from an older scrape; the second from two, and a third is new.
+    _update_file(spark, tmp_path, 1, [{"player_id": 1, "new_pc_prices": cell(1, 1)}, {"player_id": 2}, {"player_id": 3, "new_xbox_prices": cell(2)}])
+    _update_file(spark, tmp_path, 3, [{"player_id": 2, "new_pc_prices": "[]"}] * 2)
+    assert got() == [unnamed, (1, "pc", 0, 8.0), kept, (3, "xbox", 0, 2.0)]
+
+    plan = points()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") > plan.rindex("Generate")  # histories of changed cards are not unpacked
