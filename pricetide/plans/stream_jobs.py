@@ -127,26 +127,22 @@ def stream_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = CardLog(spark, f"{root}/card_log")
     points_log = BatchLog(spark, f"{root}/point_changes")
     keys_log = BatchLog(spark, f"{root}/changed_cards")
+    reduced = reduced_cards(spark, tables_dir, ["scrape_date", *HISTORY_COLUMN.values()])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        log.add(batch, batch_id)
-        keys = changed_keys(batch)
+        keys = keys_log.write(changed_keys(log.add(batch, batch_id)), batch_id)
         touched = _merged(
-            cards.join(keys, CARD_KEY, "left_semi"), log.state(empty).join(keys, CARD_KEY, "left_semi")
+            reduced.join(keys, CARD_KEY, "left_semi"), log.state(empty).join(keys, CARD_KEY, "left_semi")
         ).drop("last_scraped_at", "__old_pc", "__known")
-        keys_log.write(keys, batch_id)
         points_log.write(price_points(touched), batch_id)
-        batch.unpersist()
 
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
-    base = reduced_cards(spark, tables_dir, list(HISTORY_COLUMN.values()))
     changed = keys_log.read()
     if changed is None:
-        return price_points(base)
+        return price_points(reduced)
     latest = changed.groupBy(*CARD_KEY).agg(F.max("batch_id").alias("batch_id"))
     fresh = points_log.read().join(latest, CARD_KEY + ["batch_id"], "left_semi").drop("batch_id")
-    return price_points(base.join(latest, CARD_KEY, "left_anti")).unionByName(fresh).select(
+    return price_points(reduced.join(latest, CARD_KEY, "left_anti")).unionByName(fresh).select(
         "dataset", "player_id", "platform", "pos", "date", "price"
     )
 

@@ -60,8 +60,10 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows of a micro-batch and return them as written."""
+        df.write.mode("overwrite").parquet(path := f"{self.path}/batch_id={batch_id}")
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self) -> DataFrame | None:
         return read_or_none(self.spark, self.path)
@@ -70,15 +72,16 @@ class BatchLog:
 class CardLog(BatchLog):
     """Per-card update maxima of every applied micro-batch."""
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        self.write(card_maxima(latest_update_parts(batch)), batch_id)
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the maxima of a micro-batch and return them, one row per card."""
+        return self.write(card_maxima(latest_update_parts(batch)), batch_id)
 
     def state(self, empty_from: DataFrame) -> DataFrame:
-        """Compacted per-card maxima over all batches (empty before the first)."""
+        """The maxima of all batches (none before the first); a card has a row for each batch that has it."""
         log = self.read()
         if log is None:
             return card_maxima(latest_update_parts(empty_from.limit(0)))
-        return card_maxima(log.drop("batch_id"))
+        return log.drop("batch_id")
 
 
 def changed_keys(batch: DataFrame) -> DataFrame:

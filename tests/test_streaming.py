@@ -5,9 +5,11 @@ import os
 import tempfile
 from datetime import datetime
 
+from pricetide.operators.updates import merge_parts
 from pricetide.plans import stream_jobs, update_jobs
 from pricetide.schemas import PRICE_UPDATES_SCHEMA
 from pricetide.sources.tables import read_price_updates
+from pricetide.streaming.updates import CardLog
 from tests.helpers import card_rows, normalised, pack
 
 
@@ -76,13 +78,17 @@ def test_a_dataset_left_without_prices_has_no_report(spark, tmp_path):
     assert sorted(r.dataset for r in before.collect()) == ["a", "b"]  # an earlier result can still be read
 
 
-def _update_file(spark, folder, number, rows):
-    """An update file scraped on day ``number`` of November; unspecified columns are null."""
+def _updates(spark, number, rows):
+    """Updates scraped on day ``number`` of November; unspecified columns are null."""
     at = datetime(2021, 11, number)
     common = {"batch_file": f"u{number}", "dataset": "a", "scraped_at": at, "loaded_at": at}
-    spark.createDataFrame(
+    return spark.createDataFrame(
         [tuple({**common, **r}.get(c) for c in PRICE_UPDATES_SCHEMA.names) for r in rows], PRICE_UPDATES_SCHEMA
-    ).write.parquet(f"{folder}/price_updates_{number}.parquet")
+    )
+
+
+def _update_file(spark, folder, number, rows):
+    _updates(spark, number, rows).write.parquet(f"{folder}/price_updates_{number}.parquet")
 
 
 def test_points_of_changed_cards_are_replaced_before_unpacking(spark, tmp_path):
@@ -108,3 +114,15 @@ def test_points_of_changed_cards_are_replaced_before_unpacking(spark, tmp_path):
 
     plan = points()._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("LeftAnti") > plan.rindex("Generate")  # histories of changed cards are not unpacked
+
+
+def test_logged_updates_are_merged_in_one_aggregation(spark, tmp_path):
+    cards = card_rows(spark, [{"dataset": "a", "player_id": k, "scrape_date": "2021-10-03", "pc_prices": "[]"} for k in (1, 2)])
+    log, none = CardLog(spark, f"{tmp_path}/log"), _updates(spark, 1, [])
+    assert log.state(none).count() == 0
+    newer = log.add(_updates(spark, 3, [{"player_id": 1, "new_pc_prices": "newer"}, {"player_id": 1}, {"new_pc_prices": "unnamed"}]), 0)
+    assert [r.player_id for r in newer.collect()] == [1]
+    log.add(_updates(spark, 2, [{"player_id": k, "new_pc_prices": "older"} for k in (1, 3)]), 1)
+    merged = merge_parts(cards, log.state(none))
+    assert sorted((r.player_id, r.pc_prices) for r in merged.collect()) == [(1, "newer"), (2, "[]"), (3, "older")]
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
