Sum up price histories once for a ranked report (stream_trade_report)

Symptom: stream_trade_report took 1,051 CPU seconds per GB of input and parsed the same histories up to three times for one report.
Evidence: Ranking deals rows out by range, which first samples its input. Each sample ran the merge and the parsing of all histories again: three stages of about 9 s of JVM CPU each over the same 37,357 rows, and two more for the first report.
Fix: The summary of each card, one short row, is stored before the ranking reads it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 946 -> 497 s, shuffle 1.71 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 0.75 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 575 -> 269 MB; at 6 GB of input CPU 3391 -> 1468 s, shuffle 10.43 -> 7.06 GB, spill 6.75 -> 0.00 GB, read 52.40 -> 4.49 GB, longest task 201 -> 15 s, peak JVM execution memory of a task 1585 -> 640 MB; with hot keys, at 1 GB of input CPU 968 -> 454 s, shuffle 1.71 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 0.75 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 575 -> 269 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.decisions import min_change, sale_tax, trade_action
 from pricetide.operators.ranking import row_number_within
+from pricetide.session import checkpointed
 
 REPORT_COLUMNS = [
     "dataset", "player_id", "name", "data_version", "rating", "position", "current_price",
@@ -70,7 +71,8 @@ def rank_report(report: DataFrame, prediction: str, group_cols=("dataset",)) ->
 def baseline_report(card_rows: DataFrame, group_cols=("dataset",), buy_on: str = "fall") -> DataFrame:
     """Report with each card's mean price change standing in for a forecast."""
     extra = [c for c in group_cols if c != "dataset"]
-    summary = card_summaries(card_rows, extra).withColumn("prediction", F.col("avg_price_change"))
+    # Ranking reads its input several times, so the histories are summed up before it, once.
+    summary = checkpointed(card_summaries(card_rows, extra)).withColumn("prediction", F.col("avg_price_change"))
     report = rank_report(decide(summary, "prediction", buy_on), "prediction", group_cols)
     return report.select(*extra, *REPORT_COLUMNS)
 

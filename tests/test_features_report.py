@@ -76,3 +76,15 @@ def test_report(five_cards):
     assert 40 not in got
     top = first_per_action(report, 1).collect()
     assert sorted((r.action, r.player_id) for r in top) == [("Buy", 30), ("Nothing", 50), ("Sell", 10)]
+
+
+def test_a_report_sums_up_each_card_once(spark, five_cards):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        seen.add(1)
+        return name
+
+    cards = five_cards.withColumn("name", F.udf(counted, "string").asNondeterministic()("name"))
+    assert baseline_report(cards).count() == 4
+    assert seen.value == 5
