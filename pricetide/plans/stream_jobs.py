Report each dataset once (stream_trade_report)

Symptom: stream_trade_report reported the whole card table before it took any update, and then again all datasets that updates had changed. One task did most of the work of a dataset.
Evidence: Two stages merged and parsed the same cards, with 8 s of JVM CPU each. In the second the median task took 0.0 s and the longest 3 s, since cards were dealt out by dataset.
Fix: The report from the card table alone is made after the updates, for datasets that none of them changed. The list of changed datasets is read back from the log, small enough for a broadcast join, so cards are dealt out by card and the micro-batch is no longer cached.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 946 -> 497 s, shuffle 1.71 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 0.75 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 575 -> 269 MB; at 6 GB of input CPU 3391 -> 1468 s, shuffle 10.43 -> 7.06 GB, spill 6.75 -> 0.00 GB, read 52.40 -> 4.49 GB, longest task 201 -> 15 s, peak JVM execution memory of a task 1585 -> 640 MB; with hot keys, at 1 GB of input CPU 968 -> 454 s, shuffle 1.71 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 0.75 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 575 -> 269 MB.

@@ -178,6 +178,7 @@ def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A micro-batch writes new reports of the datasets whose cards changed, and a dataset's report
     is that of the last batch that changed it. One that a batch leaves without rows so has none.
+    Datasets that no batch has changed are reported from the card table alone.
     Reports are only added, so a result stays readable while later updates arrive.
     """
     cards = read_cards(spark, tables_dir)
@@ -191,20 +192,20 @@ def stream_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         merged = _merged(base, state).drop("last_scraped_at", "__old_pc", "__known")
         return baseline_report(card_feature_rows(merged, None, "pc"))
 
+    def first_report(base: DataFrame) -> DataFrame:
+        return written_once(report_of(base, log.state(empty).limit(0)), f"{root}/first_report")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        log.add(batch, batch_id)
-        datasets = batch.select("dataset").distinct()
-        datasets_log.write(datasets, batch_id)
+        datasets = datasets_log.write(log.add(batch, batch_id).select("dataset").distinct(), batch_id)
         base, state = [df.join(datasets, "dataset", "left_semi") for df in (cards, log.state(empty))]
         reports_log.write(report_of(base, state), batch_id)
-        batch.unpersist()
 
-    first = written_once(report_of(cards, log.state(empty).limit(0)), f"{root}/first_report")
     run_until_caught_up(_source(spark, tables_dir), f"{root}/checkpoint", on_batch)
     changed = datasets_log.read()
     if changed is None:
-        return first.select(*REPORT_COLUMNS)
+        return first_report(cards).select(*REPORT_COLUMNS)
     latest = changed.groupBy("dataset").agg(F.max("batch_id").alias("batch_id"))
     fresh = reports_log.read().join(latest, ["dataset", "batch_id"], "left_semi")
-    return first.join(latest, "dataset", "left_anti").select(*REPORT_COLUMNS).unionByName(fresh.select(*REPORT_COLUMNS))
+    # A dataset stays changed, so a first report written now has all datasets that later runs take from it.
+    first = first_report(cards.join(latest, "dataset", "left_anti")).join(latest, "dataset", "left_anti")
+    return first.select(*REPORT_COLUMNS).unionByName(fresh.select(*REPORT_COLUMNS))

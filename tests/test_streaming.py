@@ -8,6 +8,7 @@ from datetime import datetime
 from pricetide.operators.updates import merge_parts
 from pricetide.plans import stream_jobs, update_jobs
 from pricetide.schemas import PRICE_UPDATES_SCHEMA
+from pricetide.session import work_root
 from pricetide.sources.tables import read_price_updates
 from pricetide.streaming.updates import CardLog
 from tests.helpers import card_rows, normalised, pack
@@ -126,3 +127,26 @@ def test_logged_updates_are_merged_in_one_aggregation(spark, tmp_path):
     merged = merge_parts(cards, log.state(none))
     assert sorted((r.player_id, r.pc_prices) for r in merged.collect()) == [(1, "newer"), (2, "[]"), (3, "older")]
     assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+
+
+def test_each_dataset_is_reported_once(spark, tmp_path):
+    cell = lambda *prices: pack([(f"Oct {k}, 2021", p) for k, p in enumerate(prices, 1)])
+    cards = card_rows(spark, [
+        {"dataset": d, "player_id": k, "name": f"{d}{k}", "scrape_date": "2021-10-03", "pc_prices": cell(500, 700 + (k or 0))}
+        for d in ("a", "b", "c") for k in (1, 2, 2, None)
+    ])
+    cards.write.parquet(f"{tmp_path}/cards.parquet")
+    # Of "c" there are only rows without a card, and "d" is unknown to the card table.
+    rows = [{"dataset": "b", "player_id": 1, "new_pc_prices": cell(900, 300)}, {"dataset": "c", "new_pc_prices": cell(9)},
+            {"dataset": "d", "player_id": 1, "new_pc_prices": cell(200, 400)}]
+    later = [{"dataset": "a", "player_id": 2, "new_pc_prices": cell(800, 200)}, {"dataset": "b", "player_id": 1, "new_pc_prices": "[]"}]
+    report = lambda: normalised(stream_jobs.stream_trade_report(spark, str(tmp_path)).toPandas())
+    expected = lambda updates: normalised(update_jobs.report_after(cards, updates).toPandas())
+
+    _update_file(spark, tmp_path, 1, rows)
+    assert report().equals(expected(_updates(spark, 1, rows)))
+    first = spark.read.parquet(f"{work_root(spark, str(tmp_path))}/streams/report/*/first_report")
+    assert {r.dataset for r in first.collect()} == {"a", "c"}  # those that no update has changed
+
+    _update_file(spark, tmp_path, 2, later)
+    assert report().equals(expected(_updates(spark, 1, rows).union(_updates(spark, 2, later))))
